@@ -1 +1 @@
-"""The full feature set: its columns, the encoder that makes them, and that encoder's saved state."""
+"""The full feature set: its columns, the encoder that makes them, and its saved state."""

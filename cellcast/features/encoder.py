@@ -12,8 +12,9 @@ from cellcast.concurrency import run_together
 from cellcast.features import layout
 from cellcast.functions.text import parse_number
 from cellcast.operators import enrich
-from cellcast.operators.categories import CategoryEncoder, InteractionEncoder
+from cellcast.operators.categories import INDICATOR_ARRAYS, CategoryEncoder, InteractionEncoder
 from cellcast.operators.quantiles import exact_median
+from cellcast.operators.sizing import use_all_cores
 from cellcast.operators.splits import stack
 from cellcast.operators.target import CellStatistics
 from cellcast.schema import CATEGORY_COLUMNS
@@ -40,24 +41,21 @@ class ContextEncoder:
         categories_and_days, median = run_together(train.sparkSession, fits)
         return cls(*categories_and_days, median)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """The feature table of `rows`, one row for each. Unknown columns pass through."""
+    def transform(self, rows: DataFrame, packed: bool = False) -> DataFrame:
+        """The feature table of `rows`, one row for each. Unknown columns pass through.
+
+        Each category has its own indicator column. With `packed`, the indicators come as two
+        arrays instead, which gives the same schema on any data.
+        """
         rows = enrich.with_flags(enrich.with_location(rows))
         rows = enrich.with_time_cycles(enrich.with_time_of_day(rows), self.day_period)
         rows = enrich.fill_numbers(rows, "temperature", self.temperature_median)
         rows = self.interaction.with_code(self.categories.with_codes(rows))
+        if packed:
+            return layout.arrange(self.categories.with_indicator_arrays(rows), INDICATOR_ARRAYS)
         indicators = list(chain(*self.categories.indicator_names().values()))
         return layout.arrange(self.categories.with_indicator_columns(rows), indicators)
 
-    def pack_indicators(self, features: DataFrame) -> DataFrame:
-        """Replace the indicator columns by two arrays, for a schema that is the same on any data."""
-        names = self.categories.indicator_names()
-        arrays = {
-            f"{column}_onehot": F.array(*names[column]).cast("array<int>") for column in names
-        }
-        packed = features.withColumns(arrays).drop(*chain(*names.values()))
-        return layout.arrange(packed, list(arrays))
-
 
 @dataclass(frozen=True)
 class FeatureEncoder:
@@ -72,12 +70,12 @@ class FeatureEncoder:
         fits = [partial(ContextEncoder.fit, train, *unlabelled), partial(CellStatistics.fit, train)]
         return cls(*run_together(train.sparkSession, fits))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, packed: bool = False) -> DataFrame:
         """The feature table of `rows`. Their own labels, if any, are passed on but never used.
 
         Demand is looked up first, so a shuffle, if one is needed, moves only the raw columns.
         """
-        return self.context.transform(self.demand.attach(rows))
+        return self.context.transform(self.demand.attach(use_all_cores(rows)), packed)
 
 
 def _fit_categories_and_days(

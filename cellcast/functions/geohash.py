@@ -1,7 +1,7 @@
 """Geohash decoding by integer arithmetic.
 
 A geohash is a base-32 number whose bits alternate between longitude and latitude. Reading twelve
-characters as one 60-bit word and gathering every other bit yields both coordinates without a loop.
+characters as one 60-bit word and gathering every other bit yields both coordinates at once.
 """
 
 from pyspark.sql import Column
@@ -55,21 +55,20 @@ def _axis_index(word_text: Column, axis_bit: int) -> Column:
 
 
 def _axis(geohash: ColumnLike, axis_bit: int, extent: float) -> tuple[Column, Column]:
-    """Centre and half-size of the box along an axis that runs from -extent to extent.
-
-    Validity and size depend on the whole text. The centre needs two words: together they fix it
-    to within 4e-16 degrees, which is finer than a double can tell coordinates apart.
-    """
+    """Centre and half-size of the box along an axis that runs from -extent to extent."""
     text = canonical(geohash)
     length = F.length(text)
     half_size = F.pow(0.5, F.shiftright(length * BITS_PER_CHARACTER + axis_bit, 1)) * extent
 
-    first_word = F.substring(text, 1, _WORD_LENGTH)
-    second_word = F.when(length > _WORD_LENGTH, F.substring(text, _WORD_LENGTH + 1, _WORD_LENGTH))
-    step = 2 * extent / 2**_AXIS_BITS
-    edge = _axis_index(first_word, axis_bit) * step - extent
-    refinement = F.coalesce(_axis_index(second_word, axis_bit) * (step / 2**_AXIS_BITS), F.lit(0.0))
-    return edge + (refinement + half_size), half_size
+    def advance(word: Column) -> Column:
+        characters = F.substring(text, word * _WORD_LENGTH + 1, _WORD_LENGTH)
+        return _axis_index(characters, axis_bit) * (F.pow(0.5**_AXIS_BITS, word + 1) * (2 * extent))
+
+    # Nearly all geohashes fit into one word, so only the others pay for a loop.
+    further_words = F.sequence(F.lit(1), ((length - 1) / _WORD_LENGTH).cast("int"))
+    refined = F.aggregate(further_words, half_size, lambda total, word: total + advance(word))
+    within_first_word = F.when(length > _WORD_LENGTH, refined).otherwise(half_size)
+    return advance(F.lit(0)) - extent + within_first_word, half_size
 
 
 def decode(geohash: ColumnLike) -> dict[str, Column]:

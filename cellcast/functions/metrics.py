@@ -31,6 +31,11 @@ def r2(label: ColumnLike, prediction: ColumnLike) -> Column:
     return r2_from_sums(count, F.sum(squared_error(label, prediction)), F.var_pop(label) * count)
 
 
+def mean_squared_error(label: ColumnLike, prediction: ColumnLike = "prediction") -> Column:
+    """Aggregate: the mean squared distance between prediction and label."""
+    return F.avg(squared_error(label, prediction))
+
+
 def mean_absolute_error(label: ColumnLike, prediction: ColumnLike) -> Column:
     """Aggregate: the mean distance between prediction and label."""
     return F.avg(F.abs(as_column(prediction) - as_column(label)))

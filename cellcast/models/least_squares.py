@@ -7,6 +7,7 @@ folds come from a single pass, where fitting each on its own would take one pass
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations_with_replacement
 from operator import add
 from typing import Self
 
@@ -101,11 +102,12 @@ def fit_linear_per_fold(
 
 
 def _aggregates(columns: Sequence[str]) -> list[Column]:
-    pairs = zip(*np.triu_indices(len(columns)), strict=True)
+    pairs = combinations_with_replacement(columns, 2)
+    covariances = (F.var_pop(a) if a == b else F.covar_pop(a, b) for a, b in pairs)
     return [
         F.count("*").alias("n"),
         F.array(*map(F.avg, columns)).alias("means"),
-        F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in pairs)).alias("covariances"),
+        F.array(*covariances).alias("covariances"),
     ]
 
 

@@ -58,6 +58,7 @@ def recursive_forecast(train: DataFrame, steps: int = FORECAST_STEPS) -> DataFra
         recent = [name, *recent[:-1]]
 
     step = F.col("index") + 1
-    return paths.select("geohash", "slot", F.posexplode(F.array(*names)).alias("index", "forecast")).select(
+    ahead = paths.select("*", F.posexplode(F.array(*names)).alias("index", "forecast"))
+    return ahead.select(
         "geohash", step.alias("step"), (F.col("slot") + step).alias("slot"), "forecast"
     )

@@ -63,7 +63,7 @@ def with_area_backoff(rows: DataFrame, train: DataFrame) -> DataFrame:
         "area_hour_mean": double(all_demand / all_rows if all_rows else None),
     }
     joined = lookup_join(placed, materialize(smallest), keys).drop("_finest")
-    return joined.withColumns({name: F.coalesce(name, value) for name, value in last_resort.items()})
+    return joined.withColumns({name: F.coalesce(name, fill) for name, fill in last_resort.items()})
 
 
 def _with_place(rows: DataFrame) -> DataFrame:

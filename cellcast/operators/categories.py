@@ -19,6 +19,8 @@ from cellcast.storage import literal_table, materialize
 # Vocabularies up to this size are sorted in memory, and can be spread into named columns.
 SMALL_VOCABULARY = 10_000
 
+INDICATOR_ARRAYS = tuple(f"{column}_onehot" for column in CATEGORY_COLUMNS)
+
 _NAME_HINT_LENGTH = 32
 
 
@@ -36,7 +38,8 @@ class Vocabulary:
         items = sorted(row.item for row in distinct.limit(small + 1).collect())
         if len(items) <= small:
             records = [(item, code) for code, item in enumerate(items)]
-            return cls(literal_table(rows.sparkSession, records, "item string, code int"), len(items))
+            table = literal_table(rows.sparkSession, records, "item string, code int")
+            return cls(table, len(items))
         ranked = with_position(distinct, ["item"])
         table = ranked.select("item", (F.col("pos") - 1).cast("int").alias("code"))
         return cls(table, table.count())
@@ -128,6 +131,13 @@ class CategoryEncoder:
         ]
         return coded.selectExpr("*", *indicators)
 
+    def pack_indicator_columns(self, rows: DataFrame) -> DataFrame:
+        """Replace the named indicator columns by the two arrays."""
+        for column, names in self.indicator_names().items():
+            rows = rows.withColumn(f"{column}_onehot", F.array(*names).cast("array<int>"))
+            rows = rows.drop(*names)
+        return rows
+
 
 @dataclass(frozen=True)
 class InteractionEncoder:

@@ -31,7 +31,9 @@ def with_shuffled_folds(
     return dealt.withColumn("fold", fold).drop("_draw", "_turn")
 
 
-def with_group_folds(rows: DataFrame, group: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def with_group_folds(
+    rows: DataFrame, group: str, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
     """Add a `fold` that all rows of a group share. The folds get equally many groups."""
     groups = with_shuffled_folds(rows.select(group).distinct(), [group], folds, seed)
     return lookup_join(rows, groups, [group])

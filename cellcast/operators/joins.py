@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.operators.sizing import fits_broadcast, shuffle_partitions
+
 MAX_HOT_KEYS = 1000
 
 # The share of the rows that is counted to find the hot keys. It steers partitioning, not results.
@@ -16,17 +18,6 @@ HOT_KEY_LOAD = 0.25
 _SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    The size is that of the files for a stored table, and the optimizer's estimate otherwise,
-    which assumes that grouping removes no rows.
-    """
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -45,8 +36,9 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
+    partitions = shuffle_partitions(rows)
+    # Equal values of different types hash differently, so both sides use the types of the rows.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     is_hot = key_hash.isin(_hot_key_hashes(rows, key_hash, HOT_KEY_LOAD / partitions))
     copies = F.when(is_hot, round(partitions / HOT_KEY_LOAD)).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), copies).cast("int"))

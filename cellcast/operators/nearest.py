@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.functions import geohash
-from cellcast.operators.joins import fits_broadcast, lookup_join
+from cellcast.operators.joins import lookup_join
+from cellcast.operators.sizing import fits_broadcast
 from cellcast.storage import materialize
 
 EARTH_RADIUS_KM = 6371.0

@@ -58,7 +58,8 @@ def with_totals_before(
 def top_rows(rows: DataFrame, order_by: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows in ascending `order_by` order, with their 1-based `pos`."""
     entry = F.struct(F.struct(*order_by).alias("key"), F.struct(*rows.columns).alias("row"))
-    best = rows.orderBy(*order_by).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    in_order = F.sort_array(F.collect_list(entry))
+    best = rows.orderBy(*order_by).limit(count).agg(in_order.alias("all"))
     numbered = best.select(F.posexplode("all").alias("index", "entry"))
     return numbered.select("entry.row.*", (F.col("index") + 1).alias("pos"))
 

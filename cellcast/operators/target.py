@@ -61,14 +61,17 @@ class GroupStatistics:
         Each falls back on its own, to the global figure or a count of 0. So a group of one row
         keeps its mean but takes the global deviation.
         """
-        statistics = (
-            (mean, F.coalesce(moments.mean(), double(self.global_mean))),
-            (std, F.coalesce(moments.deviation(), double(self.global_std))),
-            (count, F.coalesce("n", F.lit(0))),
+        statistics = {
+            mean: (moments.mean(), double(self.global_mean)),
+            std: (moments.deviation(), double(self.global_std)),
+            count: (F.col("n"), F.lit(0)),
+        }
+        statistics.pop(None, None)
+        own = (value.alias(name) for name, (value, _) in statistics.items())
+        lookup = self.summaries.select(*self.keys, *own)
+        return lookup_join(rows, lookup, self.keys, identity_columns(rows)).withColumns(
+            {name: F.coalesce(name, fallback) for name, (_, fallback) in statistics.items()}
         )
-        joined = lookup_join(rows, self.summaries, self.keys, identity_columns(rows))
-        wanted = {name: value for name, value in statistics if name is not None}
-        return joined.withColumns(wanted).drop("n", "total", "m2")
 
 
 def fit_typical_demand(train: DataFrame) -> GroupStatistics:

@@ -6,8 +6,8 @@ from cellcast.jobs.features import build_history_tables
 from cellcast.operators import areas, enrich, history, out_of_fold, target
 from cellcast.operators.folds import fold_of_id
 from cellcast.operators.splits import stack_splits
-from cellcast.plans.features import ROW, observations
-from cellcast.sources.tables import read_splits, read_train
+from cellcast.schema import ROW_KEY
+from cellcast.sources.tables import read_splits, read_stacked, read_train
 from cellcast.storage import new_folder
 
 
@@ -28,22 +28,23 @@ def typical_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, deviation and count of training demand in each observation's cell."""
     statistics = target.GroupStatistics.fit(read_train(spark, data_dir), ["geohash"])
-    encoded = statistics.attach(observations(spark, data_dir), *target.CELL_FEATURES)
-    return encoded.select(*ROW, *target.CELL_FEATURES)
+    encoded = statistics.attach(read_stacked(spark, data_dir), *target.CELL_FEATURES)
+    return encoded.select(*ROW_KEY, *target.CELL_FEATURES)
 
 
 def composite_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean training demand in each observation's cell at its hour, or else the global mean."""
     statistics = target.fit_typical_demand(read_train(spark, data_dir))
-    rows = target.with_hour(observations(spark, data_dir))
-    return statistics.attach(rows, "geo_hour_demand_mean").select(*ROW, "geo_hour_demand_mean")
+    rows = target.with_hour(read_stacked(spark, data_dir))
+    return statistics.attach(rows, "geo_hour_demand_mean").select(*ROW_KEY, "geo_hour_demand_mean")
 
 
 def oof_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand for each observation's road type and weather, without its own fold's labels."""
-    rows = observations(spark, data_dir)
-    encoded = out_of_fold.with_category_means(rows, read_train(spark, data_dir))
-    return encoded.select(*ROW, "fold", "road_type_te", "weather_te")
+    train, test = read_splits(spark, data_dir)
+    folded = train.withColumn("fold", fold_of_id())
+    encoded = out_of_fold.CategoryMeans.fit(folded).attach(stack_splits(folded, test))
+    return encoded.select(*ROW_KEY, "fold", "road_type_te", "weather_te")
 
 
 def oof_cell_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,8 @@ def oof_cell_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def past_days_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell and cell-hour demand as it was known on the morning of each observation's day."""
-    encoded = history.with_past_days(observations(spark, data_dir))
-    return encoded.select(*ROW, "cell_count", "cell_mean", "cell_hour_count", "cell_hour_mean")
+    encoded = history.with_past_days(read_stacked(spark, data_dir))
+    return encoded.select(*ROW_KEY, "cell_count", "cell_mean", "cell_hour_count", "cell_hour_mean")
 
 
 def area_backoff_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,19 +70,19 @@ def area_backoff_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand in each observation's cell one, two and three quarter hours before."""
     lags = history.lags()
-    return history.with_history(observations(spark, data_dir), lags).select(*ROW, "slot", *lags)
+    return history.with_history(read_stacked(spark, data_dir), lags).select(*ROW_KEY, "slot", *lags)
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average demand in each observation's cell over the three and seven days before."""
     means = history.rolling_means()
-    return history.with_history(observations(spark, data_dir), means).select(*ROW, *means)
+    return history.with_history(read_stacked(spark, data_dir), means).select(*ROW_KEY, *means)
 
 
 def rolling_slot_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `rolling_means`, but only over the same quarter hour of each day."""
     means = history.same_slot_means()
-    return history.with_history(observations(spark, data_dir), means).select(*ROW, *means)
+    return history.with_history(read_stacked(spark, data_dir), means).select(*ROW_KEY, *means)
 
 
 def build_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def blend_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blend_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member weights that fit the held-out rows best, and what they gain over the fixed ones."""
+    """The member weights that fit the held-out rows best, and their gain over the fixed ones."""
     return blending.fit_weights(_held_out(spark, data_dir))
 
 

@@ -10,23 +10,21 @@ from cellcast.features.encoder import FeatureEncoder
 from cellcast.functions.text import parse_number
 from cellcast.jobs.features import run_feature_build
 from cellcast.operators import enrich, quantiles
-from cellcast.operators.categories import CategoryEncoder, InteractionEncoder, category_combinations
-from cellcast.operators.splits import stack_splits
+from cellcast.operators.categories import (
+    INDICATOR_ARRAYS,
+    CategoryEncoder,
+    InteractionEncoder,
+    category_combinations,
+)
+from cellcast.operators.splits import separate_splits, stack_splits
 from cellcast.operators.target import DEMAND_FEATURES
-from cellcast.schema import FLAG_COLUMNS
-from cellcast.sources.tables import read_splits, read_table, read_train, table_path
+from cellcast.reports.quality import summarize_features
+from cellcast.schema import FLAG_COLUMNS, ROW_KEY
+from cellcast.sources.tables import read_splits, read_stacked, read_table, read_train, table_path
 from cellcast.storage import new_folder
 
 logger = logging.getLogger(__name__)
 
-ROW = ("split", "row_id")
-INDICATOR_ARRAYS = ("road_type_onehot", "weather_onehot")
-
-
-def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training and test observations in one table, tagged with their `split`."""
-    return stack_splits(*read_splits(spark, data_dir))
-
 
 def build_features(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Run the feature build, and read both written tables back as one.
@@ -35,18 +33,34 @@ def build_features(spark: SparkSession, data_dir: str, file_format: str = "parqu
     """
     paths = (table_path(data_dir, name) for name in ("traffic_train", "traffic_test"))
     build = run_feature_build(spark, *paths, new_folder(spark, "features"), file_format)
-    features = build.encoder.context.pack_indicators(stack_splits(*build.folder.read(spark)))
-    return features.select("split", *layout.LEADING_TYPES, *INDICATOR_ARRAYS, *layout.TRAILING_TYPES)
+    written = stack_splits(*build.folder.read(spark))
+    packed = build.encoder.context.categories.pack_indicator_columns(written)
+    return packed.select("split", *layout.LEADING_TYPES, *INDICATOR_ARRAYS, *layout.TRAILING_TYPES)
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each observation's `label` and its `features` in model order, unscaled and with gaps kept."""
+def features_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`build_features` with headed CSV as the hand-off format, which must lose nothing."""
+    return build_features(spark, data_dir, file_format="csv")
+
+
+def _assembled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     encoder = FeatureEncoder.fit(*read_splits(spark, data_dir))
-    features = encoder.transform(observations(spark, data_dir))
-    names = layout.select_features(features)
+    features = encoder.transform(read_stacked(spark, data_dir))
+    names = layout.select_features(*separate_splits(features))
     logger.info("%d features: %s", len(names), ", ".join(names))
-    vector = layout.feature_array(features, names)
-    return features.select(*ROW, F.col("demand").alias("label"), vector.alias("features"))
+    vector = layout.feature_array(features, names).alias("features")
+    return features.select(*ROW_KEY, F.col("demand").alias("label"), vector), names
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observation's `label` and its `features` in model order, unscaled and with gaps kept."""
+    vectors, _ = _assembled(spark, data_dir)
+    return vectors
+
+
+def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's features in order, each with its gaps and its range in either split."""
+    return summarize_features(*_assembled(spark, data_dir))
 
 
 def _saved_encoder(spark: SparkSession, data_dir: str) -> FeatureEncoder:
@@ -62,9 +76,10 @@ def encoder_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted features of each delivery in the feed, made from the saved state alone."""
-    deliveries = read_table(spark, data_dir, "traffic_feed").drop("received_at", "demand").distinct()
+    feed = read_table(spark, data_dir, "traffic_feed")
+    deliveries = feed.drop("received_at", "demand").distinct()
     encoder = _saved_encoder(spark, data_dir)
-    return encoder.context.pack_indicators(encoder.transform(deliveries)).select(
+    return encoder.transform(deliveries, packed=True).select(
         *("delivery_id", "row_id", "temperature", "day_sin", "day_cos"),
         *("road_type_le", "weather_le", "road_weather_le"),
         *INDICATOR_ARRAYS,
@@ -74,65 +89,67 @@ def encode_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geohash_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each observation lies: the centre and half-sizes of its box, and the geohash length."""
-    located = enrich.with_location(observations(spark, data_dir))
-    return located.select(*ROW, "latitude", "longitude", "lat_err", "lon_err", "geohash_precision")
+    located = enrich.with_location(read_stacked(spark, data_dir))
+    box = ("latitude", "longitude", "lat_err", "lon_err")
+    return located.select(*ROW_KEY, *box, "geohash_precision")
 
 
 def time_of_day_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's clock as numbers, and the name of its time of day."""
-    timed = enrich.with_time_of_day(observations(spark, data_dir))
-    return timed.select(*ROW, "hour", "minute", "second", "time_minutes", "time_bin")
+    timed = enrich.with_time_of_day(read_stacked(spark, data_dir))
+    return timed.select(*ROW_KEY, "hour", "minute", "second", "time_minutes", "time_bin")
 
 
 def cyclical_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time fields as sines and cosines, so that 23:45 lies next to midnight."""
-    rows = observations(spark, data_dir)
+    rows = read_stacked(spark, data_dir)
     cycles = enrich.with_time_cycles(enrich.with_time_of_day(rows), enrich.fit_day_period(rows))
-    return cycles.select(*ROW, "day_of_week", *enrich.CYCLE_COLUMNS)
+    return cycles.select(*ROW_KEY, "day_of_week", *enrich.CYCLE_COLUMNS)
 
 
 def binary_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether large vehicles are allowed and whether there are landmarks, as 1 or 0."""
-    return enrich.with_flags(observations(spark, data_dir)).select(*ROW, *FLAG_COLUMNS)
+    return enrich.with_flags(read_stacked(spark, data_dir)).select(*ROW_KEY, *FLAG_COLUMNS)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road type and weather as cleaned categories, and as codes that both splits share."""
-    rows = observations(spark, data_dir)
+    rows = read_stacked(spark, data_dir)
     coded = CategoryEncoder.fit(category_combinations(rows)).with_codes(rows)
-    return coded.select(*ROW, "road_type_raw", "weather_raw", "road_type_le", "weather_le")
+    return coded.select(*ROW_KEY, "road_type_raw", "weather_raw", "road_type_le", "weather_le")
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, named: bool = False) -> DataFrame:
     """A 0/1 indicator per road type and weather: in two arrays, or in `named` columns."""
-    rows = observations(spark, data_dir)
+    rows = read_stacked(spark, data_dir)
     encoder = CategoryEncoder.fit(category_combinations(rows))
     codes = ("road_type_le", "weather_le")
     spread = encoder.with_indicator_columns if named else encoder.with_indicator_arrays
-    return spread(encoder.with_codes(rows).select(*ROW, *codes)).drop(*codes)
+    return spread(encoder.with_codes(rows).select(*ROW_KEY, *codes)).drop(*codes)
 
 
 def interaction_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One code per observed pair of road type and weather, whose effects compound."""
-    rows = observations(spark, data_dir)
+    rows = read_stacked(spark, data_dir)
     seen = category_combinations(rows)
     categories = CategoryEncoder.fit(seen)
-    paired = InteractionEncoder.fit(categories.with_codes(seen)).with_code(categories.with_codes(rows))
-    return paired.select(*ROW, "road_weather_interaction", "road_weather_le")
+    pairs = InteractionEncoder.fit(categories.with_codes(seen))
+    paired = pairs.with_code(categories.with_codes(rows))
+    return paired.select(*ROW_KEY, "road_weather_interaction", "road_weather_le")
 
 
 def _filled_temperatures(rows: DataFrame, fill: float | None) -> DataFrame:
     filled = enrich.fill_numbers(rows, "temperature", fill, marker="was_filled")
-    return filled.select(*ROW, "temperature", "was_filled")
+    return filled.select(*ROW_KEY, "temperature", "was_filled")
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures as numbers, with the exact training median where the text is none."""
     median = quantiles.exact_median(read_train(spark, data_dir), parse_number("temperature"))
-    return _filled_temperatures(observations(spark, data_dir), median)
+    return _filled_temperatures(read_stacked(spark, data_dir), median)
 
 
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """`median_impute` with a sketched median, which takes one pass whatever the values are."""
     median = quantiles.approximate_median(read_train(spark, data_dir), parse_number("temperature"))
-    return _filled_temperatures(observations(spark, data_dir), median)
+    return _filled_temperatures(read_stacked(spark, data_dir), median)

@@ -20,5 +20,9 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The complete SQL of a query or a part."""
     folder = _FOLDER if name in names() else _FOLDER / "parts"
-    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    return expand((folder / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """Replace each `$name` in a piece of SQL by that statement, in parentheses."""
     return re.sub(r"\$([a-z]\w*)", lambda match: f"(\n{statement(match[1])})", text)

@@ -7,5 +7,7 @@ SELECT
     row_id,
     pos,
     CASE WHEN NOT isnan(demand) THEN least(greatest(demand, 0), 1) END AS demand
-FROM (SELECT *, unnest((SELECT list(submission_id) FROM accepted)) AS submission_id FROM $test_order)
+FROM (
+    SELECT *, unnest((SELECT list(submission_id) FROM accepted)) AS submission_id FROM $test_order
+)
 LEFT JOIN submission_rows USING (submission_id, row_id)

@@ -1,5 +1,6 @@
 WITH congested AS (
-    SELECT *, lag(slot) OVER (PARTITION BY geohash ORDER BY slot) IS DISTINCT FROM slot - 1 AS starts
+    SELECT
+        *, lag(slot) OVER (PARTITION BY geohash ORDER BY slot) IS DISTINCT FROM slot - 1 AS starts
     FROM $slots
     WHERE slot_demand >= 0.7
 )

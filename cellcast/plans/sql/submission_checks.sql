@@ -20,7 +20,8 @@ checks AS (
     SELECT
         submission_id,
         unnest(['row_count', 'columns', 'no_nulls', 'id_alignment']) AS check_name,
-        unnest([(SELECT count(*) FROM traffic_test)::VARCHAR, 'Index,demand', '0', '0']) AS expected,
+        unnest([(SELECT count(*) FROM traffic_test)::VARCHAR, 'Index,demand', '0', '0'])
+            AS expected,
         unnest([
             coalesce(lines, 0)::VARCHAR,
             array_to_string(header_names, ','),

@@ -6,7 +6,9 @@ from cellcast.jobs.submissions import publish, publish_aligned
 from cellcast.models.blending import average_folds
 from cellcast.operators.acceptance import acceptance_report, expected_order
 from cellcast.operators.ranking import with_position
-from cellcast.sources.tables import read_table, read_test
+from cellcast.operators.target import fit_typical_demand, with_hour
+from cellcast.sources.prediction_files import read_prediction_file
+from cellcast.sources.tables import read_splits, read_table, read_test
 from cellcast.storage import new_folder
 
 
@@ -20,8 +22,20 @@ def blend_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return submission.lines.fillna(0, "folds_used").select("row_id", "pos", "folds_used", "demand")
 
 
+def baseline_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cell-hour mean as a prediction file, and list that file's lines in order.
+
+    It needs no model, so it is the file to fall back on and the one for a model to beat.
+    """
+    train, test = read_splits(spark, data_dir)
+    forecast = fit_typical_demand(train).attach(with_hour(test), mean="demand")
+    path = new_folder(spark, "submission")
+    publish(forecast.select("row_id", "demand"), test, path).require_accepted()
+    return read_prediction_file(spark, path)
+
+
 def submission_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each handed-in file's row count, header, missing values and id order, against the test set."""
+    """Whether each handed-in file has the right row count, header and id order, and no gaps."""
     lines = read_table(spark, data_dir, "submission_rows")
     return acceptance_report(
         read_table(spark, data_dir, "submission_files"),
@@ -31,6 +45,6 @@ def submission_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_to_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The handed-in files with one line per test row, in test order. Complete ones are published."""
+    """The handed-in files with a line per test row, in test order. Complete ones are published."""
     lines = read_table(spark, data_dir, "submission_rows")
     return publish_aligned(lines, read_test(spark, data_dir), new_folder(spark, "aligned"))

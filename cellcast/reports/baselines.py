@@ -45,10 +45,11 @@ def _overall_means(summaries: DataFrame) -> DataFrame:
 def _audit(name: str, keys: Sequence[str], summaries: DataFrame, fallbacks: DataFrame) -> DataFrame:
     group = Window.partitionBy(*keys)
     has_group = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    sums = {f"group_{name}": F.when(has_group, F.sum(name).over(group)) for name in ("n", "total")}
     parts = (
         summaries.groupBy(*keys, "fold")
         .agg(*moments.combine())
-        .withColumns({f"group_{c}": F.when(has_group, F.sum(c).over(group)) for c in ("n", "total")})
+        .withColumns(sums)
         .join(F.broadcast(fallbacks), "fold")
     )
     in_sample = F.coalesce(F.col("group_total") / F.col("group_n"), "overall")

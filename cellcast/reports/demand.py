@@ -13,7 +13,7 @@ from cellcast.operators.quantiles import exact_quantiles
 from cellcast.operators.splits import labelled
 from cellcast.operators.target import CELL_HOUR, summarize_demand, with_hour
 from cellcast.schema import CATEGORY_COLUMNS, FLAG_COLUMNS
-from cellcast.storage import materialize
+from cellcast.storage import literal_table, materialize
 
 BUSIEST_CELLS = 10
 TEMPERATURE_BAND = 5
@@ -98,22 +98,22 @@ def correlations(train: DataFrame) -> DataFrame:
         "temperature": text.parse_number("temperature"),
         **{column: text.binary_flag(column) for column in FLAG_COLUMNS},
     }
-
-    def varies(name: str, beside: str) -> Column:
-        value = F.when(F.isnotnull(beside), F.col(name))
-        return F.min(value) < F.max(value)
-
-    def pair(a: str, b: str) -> Column:
-        pearson = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
-        return F.struct(
-            F.lit(a).alias("variable_a"),
-            F.lit(b).alias("variable_b"),
-            F.regr_count(a, b).alias("row_count"),
-            F.when(varies(a, b) & varies(b, a), pearson).alias("correlation"),
-        )
-
-    pairs = F.array(*(pair(a, b) for a, b in combinations(sorted(variables), 2)))
-    return train.withColumns(variables).agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    pairs = [list(pair) for pair in combinations(sorted(variables), 2)]
+    numbers = train.select(*(value.cast("double").alias(name) for name, value in variables.items()))
+    entries = (part for index, (a, b) in enumerate(pairs) for part in (F.lit(index), a, b))
+    paired = numbers.select(F.stack(F.lit(len(pairs)), *entries).alias("pair", "x", "y"))
+
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    measured = (
+        paired.dropna()
+        .groupBy("pair")
+        .agg(F.count("*").alias("row_count"), F.when(varies, pearson).alias("correlation"))
+    )
+    records = [(index, *pair) for index, pair in enumerate(pairs)]
+    schema = "pair int, variable_a string, variable_b string"
+    names = literal_table(train.sparkSession, records, schema)
+    return names.join(F.broadcast(measured), "pair", "left").fillna(0, "row_count").drop("pair")
 
 
 def weather_effect(train: DataFrame, band: int = TEMPERATURE_BAND) -> DataFrame:
@@ -148,7 +148,7 @@ def weather_effect(train: DataFrame, band: int = TEMPERATURE_BAND) -> DataFrame:
 def congestion_episodes(
     train: DataFrame, threshold: float = CONGESTED_DEMAND, min_slots: int = MIN_EPISODE_SLOTS
 ) -> DataFrame:
-    """The unbroken runs of at least `min_slots` slots in which a cell's demand reaches `threshold`."""
+    """The unbroken runs of `min_slots` or more in which a cell's demand reaches `threshold`."""
     congested = history.slot_series(labelled(train)).where(F.col("slot_demand") >= threshold)
     # Along a run, slot and row number rise together, so their difference names the run.
     run = F.col("slot") - F.row_number().over(history.cell_timeline())

@@ -22,7 +22,7 @@ SKETCH_BITS = 14
 
 
 def _hour_bits() -> Column:
-    """Aggregate: the set of hours in a group as a bit mask, which merges without a shuffle of its own."""
+    """Aggregate: a group's set of hours as a bit mask, which is cheaper than a distinct count."""
     return F.coalesce(F.bit_or(F.expr("shiftleft(1, hour)")), F.lit(0))
 
 
@@ -66,6 +66,20 @@ def profile_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
+def summarize_features(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per `split` and element of the array `features`: its name, gaps, extremes and mean."""
+    elements = vectors.select("split", F.posexplode("features").alias("index", "value"))
+    summaries = elements.groupBy("split", "index").agg(
+        F.get(F.lit(list(names)), "index").alias("feature"),
+        (F.col("index") + 1).alias("pos"),
+        F.count_if(F.isnull("value")).alias("missing_rows"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+    )
+    return summaries.drop("index")
+
+
 def _value_counts(rows: DataFrame, values: Mapping[str, Column], label: str) -> DataFrame:
     """How many training and test rows hold each `value` of each named expression."""
     texts = {name: value.cast("string") for name, value in values.items()}

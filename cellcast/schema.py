@@ -3,6 +3,9 @@
 TRAIN = "train"
 TEST = "test"
 
+# Ids are unique only within a split.
+ROW_KEY = ("split", "row_id")
+
 OBSERVATION_TYPES = {
     "row_id": "bigint",
     "geohash": "string",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellcast.operators.splits import stack_splits
 from cellcast.schema import OBSERVATION_TYPES, ddl
 
 _UNLABELLED = {name: kind for name, kind in OBSERVATION_TYPES.items() if name != "demand"}
@@ -44,6 +45,11 @@ def read_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_train(spark, data_dir), read_test(spark, data_dir)
 
 
+def read_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training and test observations in one table, tagged with their `split`."""
+    return stack_splits(*read_splits(spark, data_dir))
+
+
 def read_feed_stream(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -69,6 +69,28 @@ def literal_table(spark: SparkSession, records: Sequence[tuple], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def write_output(
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options: str,
+) -> None:
+    """Write a table in place of an earlier one.
+
+    Only a folder that holds nothing but such a table is replaced. Anything else at `path` raises
+    FileExistsError, so a mistyped path cannot cost the caller their own files.
+    """
+    file_system, target = _resolve(rows.sparkSession, path)
+    if file_system.exists(target):
+        own_names = ["_*", ".*.crc", f"part-*.{file_format}", *(f"{key}=*" for key in partition_by)]
+        own = file_system.globStatus(target.suffix(f"/{{{','.join(own_names)}}}")) or ()
+        if len(own) < len(file_system.listStatus(target)):
+            raise FileExistsError(f"Not replacing {path}, which is not an earlier output.")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
+    writer.format(file_format).partitionBy(*partition_by).save(path)
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())

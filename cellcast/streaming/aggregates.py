@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions import exact_sums, times
-from cellcast.operators.history import LAG_SLOTS
+from cellcast.operators.history import LAG_SLOTS, in_series
 from cellcast.operators.splits import labelled
 from cellcast.sources.batch_tables import KeyedTable, RunningTotals
 from cellcast.sources.versioned import VersionedObservations
@@ -44,7 +44,7 @@ class CellStatisticsStream(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.rows.apply(batch, number)
-        changes = labelled(self.rows.changes(number)).dropna(subset="geohash")
+        changes = self.rows.changes(number).dropna(subset="geohash")
         terms = changes.select("geohash", *exact_sums.terms("demand", F.col("sign")))
         self.totals.add(number, terms)
 
@@ -63,7 +63,9 @@ class _UpdatedAggregate(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, keys: dict[str, str], values: dict[str, str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: dict[str, str], values: dict[str, str]
+    ):
         super().__init__(folder)
         self.table = KeyedTable(spark, f"{folder}/table", {**keys, **values}, list(keys))
 
@@ -79,7 +81,7 @@ class _UpdatedAggregate(StreamJob):
 
 def _placed_readings(feed: DataFrame) -> DataFrame:
     """The distinct labelled deliveries that have a cell, a day and a valid clock."""
-    placed = labelled(feed).dropna(subset=["geohash", "day_no"]).where(times.is_valid_clock("clock"))
+    placed = labelled(feed).where(in_series())
     return distinct_deliveries(
         placed.select("delivery_id", "received_at", "geohash", "day_no", "clock", "demand")
     )

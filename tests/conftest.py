@@ -5,17 +5,19 @@ import os
 import pytest
 
 from cellcast.session import create_session
+from tests.builders import untidy_tables, write_data_folder
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = create_session("local[*]", settings)
+    session = create_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -29,3 +31,19 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def untidy_data(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("untidy"), **untidy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield

@@ -1,11 +1,17 @@
 """Builders for small tables, and comparisons that allow for floating-point noise."""
 
+import importlib
+import inspect
 import math
 import os
+import pkgutil
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pandas as pd
 
+from cellcast import plans
 from cellcast.sources.tables import SCHEMAS, table_path
 
 
@@ -20,6 +26,12 @@ def run_sql(data_dir, statement):
         return list(result.columns), result.fetchall()
 
 
+def sql_table(data_dir, statement):
+    """The result of `run_sql` as a pandas table."""
+    columns, rows = run_sql(data_dir, statement)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def close(left, right, tolerance=1e-9):
     """Whether two values, or two sequences of values, are equal but for rounding."""
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
@@ -65,3 +77,41 @@ def settings(spark, values):
     finally:
         for name, value in previous.items():
             spark.conf.set(name, value)
+
+
+# Small tables are then planned like large ones: nothing is broadcast, and partitions stay apart.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def values(frame, *columns):
+    """The values of one column or expression, or tuples of several, in the frame's order."""
+    return [row[0] if len(row) == 1 else tuple(row) for row in frame.select(*columns).collect()]
+
+
+def r2(rows, prediction="prediction"):
+    """The R2 of a column of a pandas table for its `demand`."""
+    return 1 - ((rows[prediction] - rows.demand) ** 2).mean() / rows.demand.var(ddof=0)
+
+
+def read_csv_parts(folder):
+    """The headers and the data lines of a folder's CSV parts, taken in name order."""
+    parts = [path.read_text().splitlines() for path in sorted(Path(folder).glob("part-*.csv"))]
+    return {lines[0] for lines in parts}, [line for lines in parts for line in lines[1:]]
+
+
+def all_queries():
+    """The ready-made queries by name."""
+    modules = (
+        importlib.import_module(module.name)
+        for module in pkgutil.iter_modules(plans.__path__, "cellcast.plans.")
+        if not module.ispkg
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
