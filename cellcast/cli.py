@@ -16,6 +16,7 @@ from cellcast.models.learners import TOLERANCE
 from cellcast.operators.folds import FOLDS, SEED
 from cellcast.session import create_session
 from cellcast.sources.feature_tables import FILE_FORMATS
+from cellcast.storage import discarding_intermediates
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,7 +24,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cellcast").setLevel(logging.INFO)
-    args.run(create_session(), args)
+    spark = create_session()
+    with discarding_intermediates(spark):
+        args.run(spark, args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

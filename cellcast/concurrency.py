@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,13 +14,13 @@ def run_together(
 ) -> list[Any]:
     """Run `actions`, up to `at_once` at a time, and return their results in order.
 
-    The threads inherit the caller's job group and scheduler pool. After a failure, actions that
-    have not started are dropped and the error is raised.
+    The threads inherit the caller's context, job group and scheduler pool. After a failure,
+    actions that have not started are dropped and the error is raised.
     """
     inheriting = inheritable_thread_target(spark)
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheriting(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

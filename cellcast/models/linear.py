@@ -1,13 +1,20 @@
 """Linear forecasts: a baseline for the ensemble, and a short-range forecast from lags."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellcast.concurrency import run_together
 from cellcast.functions.numbers import clip
+from cellcast.functions.text import parse_number
 from cellcast.models.least_squares import LinearModel, fit_linear, fit_linear_per_fold
 from cellcast.operators import history
+from cellcast.operators.enrich import fill_numbers, with_flags
 from cellcast.operators.folds import FOLDS, fold_of_id
+from cellcast.operators.quantiles import exact_median
 from cellcast.operators.splits import labelled, stack_splits
+from cellcast.operators.target import CellStatistics
 from cellcast.storage import materialize
 
 BASELINE_PREDICTORS = (
@@ -23,18 +30,26 @@ FORECAST_STEPS = 8
 
 
 def linear_baseline(train: DataFrame, test: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """The ensemble's fold scheme with a plain linear member, on rows with `BASELINE_PREDICTORS`.
+    """The ensemble's fold scheme with one linear member, on the `BASELINE_PREDICTORS`.
 
     A labelled training row gets the unclipped `prediction` of the model that left out its fold.
     A test row gets the clipped mean of all those models.
     """
-    examples = labelled(train).withColumn("fold", fold_of_id(folds))
+    fit_median = partial(exact_median, train, parse_number("temperature"))
+    fit_cells = partial(CellStatistics.fit, train)
+    median, cells = run_together(train.sparkSession, [fit_median, fit_cells])
+
+    def with_predictors(rows: DataFrame) -> DataFrame:
+        # Without any temperature the predictor is constant, and its value does not matter.
+        return fill_numbers(with_flags(cells.attach(rows)), "temperature", median or 0.0)
+
+    examples = with_predictors(labelled(train)).withColumn("fold", fold_of_id(folds))
     models = list(fit_linear_per_fold(examples, BASELINE_PREDICTORS, "demand", folds).values())
     by_fold = F.array(*(model.predict(BASELINE_PREDICTORS) for model in models))
     averaged = LinearModel.average(models).predict(BASELINE_PREDICTORS)
     return stack_splits(
         examples.withColumn("prediction", F.get(by_fold, F.col("fold") - 1)),
-        test.withColumn("prediction", clip(averaged)),
+        with_predictors(test).withColumn("prediction", clip(averaged)),
     )
 
 

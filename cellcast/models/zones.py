@@ -1,5 +1,7 @@
 """Compact geographic zones of grid cells, by k-means on their centres."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,55 +10,59 @@ from pyspark.sql import functions as F
 from cellcast.functions import geohash
 from cellcast.models.examples import place_rows
 from cellcast.operators.folds import SEED
-from cellcast.operators.ranking import top_rows
-from cellcast.storage import checkpoint
+from cellcast.storage import literal_table
 
 ZONES = 16
 
 _MAX_ITERATIONS = 300
 _MAX_STARTS = 10
 
-# In degrees: a centre that moves less than this has settled. A grid cell is about 0.01 wide.
-_SETTLED = 1e-5
+# Centres have settled once they move less than this share of the smallest radius zones can have.
+# Such a step changes the clustering's cost by less than a thousandth.
+_SETTLED = 0.03
+
+_CELL_AREA = (360 / geohash.GRID_SIDE) * (180 / geohash.GRID_SIDE)
+_POSITION = ("latitude", "longitude")
+_ZONE_TABLE = "zone int, zone_latitude double, zone_longitude double, zone_demand double"
 
 
 def assign_zones(cells: DataFrame, zones: int = ZONES, seed: int = SEED) -> DataFrame:
     """Give each cell of `grid_demand` its `zone`, that zone's centre and its mean demand.
 
-    Cells weigh equally in the clustering, while `zone_demand` averages observations. No zone is
-    empty; with too few cells, each is a zone of its own.
+    Cells weigh equally in the clustering, while `zone_demand` averages observations. With too few
+    cells, each is a zone of its own. K-means can leave a zone empty, and then starts afresh.
     """
     located = cells.withColumns(geohash.decode("grid_cell"))
-    if cells.count() <= zones:
-        members = top_rows(located, [F.col("grid_cell")], zones).withColumns(
-            {"zone": F.col("pos") - 1, "centre": F.array("latitude", "longitude")}
-        )
-    else:
-        members = _cluster(located, zones, seed)
-    total = F.sum(F.col("mean_demand") * F.col("row_count"))
-    per_zone = members.groupBy("zone").agg((total / F.sum("row_count")).alias("zone_demand"))
-    return members.join(F.broadcast(per_zone), "zone").select(
-        "grid_cell",
-        "latitude",
-        "longitude",
-        "zone",
-        F.col("centre")[0].alias("zone_latitude"),
-        F.col("centre")[1].alias("zone_longitude"),
-        "zone_demand",
-    )
-
-
-def _cluster(located: DataFrame, zones: int, seed: int) -> DataFrame:
-    """Add `zone` and its `centre`. K-means can strand a centre, in which case it starts afresh."""
-    position = array_to_vector(F.array("latitude", "longitude"))
-    points = checkpoint(place_rows(located, ["grid_cell"]).withColumn("features", position))
+    demand = F.sum(F.col("mean_demand") * F.col("row_count")) / F.sum("row_count")
     for start in range(_MAX_STARTS):
-        kmeans = KMeans(
-            k=zones, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=_SETTLED, predictionCol="zone"
-        )
-        model = kmeans.fit(points)
-        sizes = model.summary.clusterSizes
-        if len(sizes) == zones and all(sizes):
-            centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-            return model.transform(points).withColumn("centre", F.get(centres, F.col("zone")))
+        centres = _fit_centres(located, zones, seed + start)
+        members = _with_nearest_centre(located, centres)
+        occupied = members.groupBy("zone").agg(demand).collect()
+        if len(occupied) == len(centres):
+            records = [(zone, *centres[zone], mean) for zone, mean in occupied]
+            table = literal_table(cells.sparkSession, records, _ZONE_TABLE)
+            joined = members.join(F.broadcast(table), "zone")
+            return joined.select("grid_cell", *_POSITION, *table.columns)
     raise RuntimeError(f"K-means left a zone empty in each of {_MAX_STARTS} starts.")
+
+
+def _fit_centres(located: DataFrame, zones: int, seed: int) -> list[list[float]]:
+    count = located.count()
+    if count <= zones:
+        return sorted(map(list, located.select(*_POSITION).collect()))
+    smallest_radius = math.sqrt(count / zones * _CELL_AREA / math.tau)
+    kmeans = KMeans(k=zones, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED * smallest_radius)
+    position = array_to_vector(F.array(*_POSITION)).alias("features")
+    model = kmeans.fit(place_rows(located, ["grid_cell"]).select(position))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    # A start that finds too few centres counts as one that left the other zones empty.
+    return centres + centres[:1] * (zones - len(centres))
+
+
+def _with_nearest_centre(located: DataFrame, centres: list[list[float]]) -> DataFrame:
+    distances = F.transform(
+        F.lit(centres).cast("array<array<double>>"),
+        lambda centre: F.hypot(centre[0] - F.col("latitude"), centre[1] - F.col("longitude")),
+    )
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return located.withColumn("distances", distances).withColumn("zone", nearest.cast("int"))

@@ -33,9 +33,11 @@ def with_nearest_cell(cells: DataFrame, known: DataFrame) -> DataFrame:
     searches = materialize(_with_unit_vector(cells))
     areas = materialize(_area_bounds(_with_unit_vector(known)))
 
-    frontier = searches.select("grid_cell", *_AXES, F.lit("").alias("area"))
-    for length in range(1, geohash.GRID_PRECISION + 1):
-        frontier = _descend(frontier, _children(areas, length))
+    # The top level has one area per letter, so it is always small enough to broadcast.
+    everywhere = searches.withColumn("area", F.explode(F.lit(list(geohash.ALPHABET))))
+    frontier = _prune(everywhere.join(F.broadcast(areas.where(F.length("area") == 1)), "area"))
+    for length in range(2, geohash.GRID_PRECISION + 1):
+        frontier = _prune(_descend(frontier, _children(areas, length)))
 
     distance_km = F.asin(F.least(F.col("reach") / 2, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
     least = F.min(distance_km).over(Window.partitionBy("grid_cell"))
@@ -92,14 +94,17 @@ def _length(offsets: list[Column]) -> Column:
 
 
 def _descend(frontier: DataFrame, children: DataFrame) -> DataFrame:
-    """Replace each search's areas by those of their children that may hold its answer."""
+    """Replace each search's areas by their children."""
     parents = frontier.select("grid_cell", *_AXES, F.col("area").alias("parent"))
     if not fits_broadcast(children):
         # A shuffled lookup reads its rows twice, which must not repeat the levels above.
-        parents = materialize(parents)
+        parents, children = materialize(parents), materialize(children)
     offered = lookup_join(parents, children, ["parent"], spread_by=["grid_cell"], how="inner")
-    candidates = offered.select("grid_cell", *_AXES, F.inline("children"))
+    return offered.select("grid_cell", *_AXES, F.inline("children"))
 
+
+def _prune(candidates: DataFrame) -> DataFrame:
+    """Keep the areas that may hold a search's answer. `reach` is the distance to an area's cell."""
     to_box = [F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0d)") for axis in _AXES]
     to_cell = [F.expr(f"cell_{axis} - {axis}") for axis in _AXES]
     measured = candidates.select(

@@ -1,11 +1,14 @@
 """Choices that depend on how large a table is."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame
 
 from cellcast.operators.splits import identity_columns
 
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+
 # Spark cuts files no finer than 4 MiB, yet 128 KiB of observations are worth a task of their own.
 _MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 128 << 10
@@ -21,12 +24,14 @@ def estimated_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return estimated_bytes(table) <= int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 def shuffle_partitions(table: DataFrame) -> int:
     """Into how many partitions a shuffle of the table goes."""
-    return _sql_settings(table).numShufflePartitions()
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -40,7 +45,3 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     if tasks <= 2 * math.ceil(size / _MIN_SPLIT_BYTES):
         return rows
     return rows.repartition(tasks, *identity_columns(rows))
-
-
-def _sql_settings(table: DataFrame):
-    return table.sparkSession._jsparkSession.sessionState().conf()

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders_made: ContextVar[list[str] | None] = ContextVar("folders_made", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor must be able to reach.
@@ -32,7 +35,27 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder, grouped by Spark application."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/cellcast-{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/cellcast-{application}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _folders_made.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `new_folder` made within it, and no others.
+
+    DataFrames built in the block may read from them, so they must not be used afterwards.
+    """
+    made: list[str] = []
+    token = _folders_made.set(made)
+    try:
+        yield
+    finally:
+        _folders_made.reset(token)
+        for folder in made:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -115,3 +115,8 @@ def all_queries():
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def physical_plan(frame):
+    """The text of a DataFrame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,31 +1,47 @@
-"""Every query that has an SQL statement returns what that statement returns."""
+"""Every query that has an SQL statement returns what that statement returns.
+
+Each is tried on the sample tables, on empty tables, and on untidy tables that are planned as if
+they were large.
+"""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cellcast.plans import sql
-from tests.support import all_queries, assert_matches_sql, assert_same_rows
+from tests.support import (
+    AS_IF_LARGE,
+    all_queries,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    settings,
+)
 
 QUERIES = all_queries()
+SETTINGS_BY_TABLES = {"small_data": {}, "empty_data": {}, "untidy_data": AS_IF_LARGE}
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql.statement(name))
+@pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
+def outcomes(request, spark):
+    """The checks of the selected queries. Most of their time is latency, so they run together."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    names = sorted({item.callspec.params["name"] for item in cases})
 
+    def check(name):
+        result = QUERIES[name](spark, data_dir)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+        assert_matches_sql(result, data_dir, sql.statement(name))
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_sample_tables(spark, small_data, name):
-    check(spark, name, small_data)
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", sql.names())
-def test_on_untidy_tables_without_broadcasts(spark, untidy_data, name):
-    check(spark, name, untidy_data)
+    with settings(spark, SETTINGS_BY_TABLES[request.param]), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_query_matches_its_statement(outcomes, name):
+    outcomes[name].result()
 
 
 @pytest.mark.parametrize(

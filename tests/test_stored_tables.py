@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellcast import storage
+from cellcast.concurrency import run_together
 from cellcast.jobs import feed
 from cellcast.plans import sql
 from cellcast.sources.batch_tables import KeyedTable
@@ -78,6 +79,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert stored.collect() == stored.collect()
 
 
+def test_only_intermediates_made_in_the_block_are_discarded(spark):
+    earlier = storage.materialize(spark.range(3))
+    with storage.discarding_intermediates(spark):
+        [within] = run_together(spark, [lambda: storage.materialize(earlier)])
+        assert within.count() == 3
+    assert not any(storage.exists(spark, path) for path in within.inputFiles())
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=storage.SHARED_FOLDER_SETTING):
