@@ -11,7 +11,7 @@ from cellcast.jobs.end_to_end import run_end_to_end
 from cellcast.jobs.features import run_feature_build
 from cellcast.jobs.ingest import run_ingest
 from cellcast.jobs.training import TrainingOptions, run_training
-from cellcast.models.ensemble import DEFAULT_MEMBERS, PARALLEL_FITS
+from cellcast.models.ensemble import DEFAULT_MEMBERS
 from cellcast.models.learners import TOLERANCE
 from cellcast.operators.folds import FOLDS, SEED
 from cellcast.session import create_session
@@ -50,7 +50,7 @@ def _training_options(args: argparse.Namespace) -> TrainingOptions:
         replace(member, learner=replace(member.learner, tolerance=args.tolerance))
         for member in DEFAULT_MEMBERS
     ]
-    return TrainingOptions(members, args.folds, args.seed, args.parallel_fits, args.single_file)
+    return TrainingOptions(members, args.folds, args.seed, args.single_file)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,5 +95,4 @@ def _add_training_options(job: argparse.ArgumentParser) -> None:
         default=TOLERANCE,
         help="relative gain per tree below which training stops; smaller is slower but closer",
     )
-    job.add_argument("--parallel-fits", type=int, default=PARALLEL_FITS, help="fits run at once")
     job.add_argument("--single-file", action="store_true", help="write one part file, by one task")

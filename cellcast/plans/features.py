@@ -39,28 +39,28 @@ def build_features(spark: SparkSession, data_dir: str, file_format: str = "parqu
 
 
 def features_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`build_features` with headed CSV as the hand-off format, which must lose nothing."""
-    return build_features(spark, data_dir, file_format="csv")
+    """`build_features` with compressed CSV as the hand-off format, which must lose nothing."""
+    return build_features(spark, data_dir, file_format="csv.gz")
 
 
-def _assembled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def _model_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     encoder = FeatureEncoder.fit(*read_splits(spark, data_dir))
     features = encoder.transform(read_stacked(spark, data_dir))
     names = layout.select_features(*separate_splits(features))
     logger.info("%d features: %s", len(names), ", ".join(names))
-    vector = layout.feature_array(features, names).alias("features")
-    return features.select(*ROW_KEY, F.col("demand").alias("label"), vector), names
+    return features, names
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's `label` and its `features` in model order, unscaled and with gaps kept."""
-    vectors, _ = _assembled(spark, data_dir)
-    return vectors
+    features, names = _model_features(spark, data_dir)
+    vector = layout.feature_array(features, names)
+    return features.select(*ROW_KEY, F.col("demand").alias("label"), vector.alias("features"))
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features in order, each with its gaps and its range in either split."""
-    return summarize_features(*_assembled(spark, data_dir))
+    return summarize_features(*_model_features(spark, data_dir))
 
 
 def _saved_encoder(spark: SparkSession, data_dir: str) -> FeatureEncoder:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.functions import geohash, text, times
-from cellcast.functions.columns import unpivot
+from cellcast.functions.columns import as_column, unpivot
 from cellcast.functions.numbers import is_present
 from cellcast.operators import enrich, history
 from cellcast.operators.ranking import with_position
@@ -66,18 +66,22 @@ def profile_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def summarize_features(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per `split` and element of the array `features`: its name, gaps, extremes and mean."""
-    elements = vectors.select("split", F.posexplode("features").alias("index", "value"))
-    summaries = elements.groupBy("split", "index").agg(
-        F.get(F.lit(list(names)), "index").alias("feature"),
-        (F.col("index") + 1).alias("pos"),
-        F.count_if(F.isnull("value")).alias("missing_rows"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-    )
-    return summaries.drop("index")
+def summarize_features(features: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per `split` and numeric feature: its `pos` among `names`, its gaps, extremes and mean."""
+
+    def summary(name: str) -> Column:
+        value = as_column(name).cast("double")
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.lit(names.index(name) + 1).alias("pos"),
+            (F.count("*") - F.count(value)).alias("missing_rows"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean_value"),
+        )
+
+    summaries = features.groupBy("split").agg(F.array(*map(summary, names)).alias("summaries"))
+    return summaries.select("split", F.inline("summaries"))
 
 
 def _value_counts(rows: DataFrame, values: Mapping[str, Column], label: str) -> DataFrame:

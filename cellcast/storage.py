@@ -106,7 +106,8 @@ def write_output(
     """
     file_system, target = _resolve(rows.sparkSession, path)
     if file_system.exists(target):
-        own_names = ["_*", ".*.crc", f"part-*.{file_format}", *(f"{key}=*" for key in partition_by)]
+        partitions = (f"{column}=*" for column in partition_by)
+        own_names = ["_SUCCESS", "_temporary", ".*.crc", f"part-*.{file_format}*", *partitions]
         own = file_system.globStatus(target.suffix(f"/{{{','.join(own_names)}}}")) or ()
         if len(own) < len(file_system.listStatus(target)):
             raise FileExistsError(f"Not replacing {path}, which is not an earlier output.")

@@ -63,7 +63,7 @@ def test_published_file_is_in_test_order(spark, tmp_path, single_file):
     [
         ([(0, 0.5)], "no_nulls"),
         ([(0, 0.5), (1, math.nan)], "no_nulls"),
-        ([(0, 0.5), (1, 0.5), (1, 0.5)], "row_count"),
+        ([(0, 0.5), (1, 0.5), (1, 0.5)], "unique_ids"),
     ],
 )
 def test_refused_predictions_leave_the_earlier_file_alone(spark, tmp_path, rows, check):
