@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from cellcast.catalog import all_queries
 from cellcast.jobs.end_to_end import run_end_to_end
 from cellcast.jobs.features import run_feature_build
 from cellcast.jobs.ingest import run_ingest
@@ -16,7 +17,7 @@ from cellcast.models.learners import TOLERANCE
 from cellcast.operators.folds import FOLDS, SEED
 from cellcast.session import create_session
 from cellcast.sources.feature_tables import FILE_FORMATS
-from cellcast.storage import discarding_intermediates
+from cellcast.storage import discarding_intermediates, write_output
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,6 +46,14 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     run_end_to_end(spark, args.train, args.test, args.out, _training_options(args))
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = all_queries()[args.name](spark, args.data)
+    if args.out is None:
+        result.show()
+    else:
+        write_output(result, args.out)
+
+
 def _training_options(args: argparse.Namespace) -> TrainingOptions:
     members = [
         replace(member, learner=replace(member.learner, tolerance=args.tolerance))
@@ -77,6 +86,14 @@ def _parser() -> argparse.ArgumentParser:
     _add_paths(forecast, "CSV file or folder", "output folder")
     _add_training_options(forecast)
     forecast.set_defaults(run=_forecast)
+
+    query = jobs.add_parser("query", help="run one of the ready-made queries on a data folder")
+    names = query.add_subparsers(required=True, dest="name", metavar="name")
+    for name, function in all_queries().items():
+        named = names.add_parser(name, help=function.__doc__.splitlines()[0])
+        named.add_argument("--data", required=True, help="folder with the input tables")
+        named.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    query.set_defaults(run=_query)
     return parser
 
 

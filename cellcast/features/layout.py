@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.functions.columns import as_column
+from cellcast.functions.columns import as_column, quoted
 from cellcast.functions.text import parse_number
 from cellcast.operators.enrich import CYCLE_COLUMNS
 from cellcast.schema import CATEGORY_COLUMNS, SOURCE_COLUMNS
@@ -80,7 +80,7 @@ def arrange(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
     standard = ["split", *LEADING_TYPES, *indicators, *TRAILING_TYPES]
     present = rows.columns
     extras = [name for name in present if name not in (*standard, *INTERMEDIATE_COLUMNS)]
-    return rows.select(*(name for name in standard if name in present), *map(as_column, extras))
+    return rows.selectExpr(*(quoted(name) for name in [*standard, *extras] if name in present))
 
 
 def select_features(train: DataFrame, *others: DataFrame) -> list[str]:

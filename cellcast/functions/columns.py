@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that SQL reads literally, dots and backticks included."""
+    escaped = name.replace("`", "``")
+    return f"`{escaped}`"
+
+
 def as_column(value: ColumnLike) -> Column:
-    """A column as it is, or the column with exactly this name, dots and backticks included."""
-    if isinstance(value, Column):
-        return value
-    escaped = value.replace("`", "``")
-    return F.col(f"`{escaped}`")
+    """A column as it is, or the column with exactly this name."""
+    return value if isinstance(value, Column) else F.col(quoted(value))
 
 
 def unpivot(values: Mapping[str, Column], label: str, value: str) -> Column:

@@ -12,7 +12,6 @@ from cellcast.concurrency import run_together
 from cellcast.functions.text import category
 from cellcast.operators.joins import lookup_join
 from cellcast.operators.ranking import with_position
-from cellcast.operators.splits import identity_columns
 from cellcast.schema import CATEGORY_COLUMNS
 from cellcast.storage import literal_table, materialize
 
@@ -57,7 +56,7 @@ class Vocabulary:
     def encode(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Add the code of `column` as `output`. An unseen text gets the next free code."""
         codes = self.table.select(F.col("item").alias(column), F.col("code").alias(output))
-        joined = lookup_join(rows, codes, [column], identity_columns(rows) or rows.columns)
+        joined = lookup_join(rows, codes, [column])
         return joined.withColumn(output, F.coalesce(output, F.lit(self.size)))
 
     def indicator_array(self, code: str) -> Column:

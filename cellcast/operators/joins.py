@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.operators.sizing import fits_broadcast, shuffle_partitions
+from cellcast.operators.splits import identity_columns
 
 MAX_HOT_KEYS = 1000
 
@@ -22,15 +23,15 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str] = ("row_id",),
+    spread_by: Sequence[str] = (),
     how: str = "left",
 ) -> DataFrame:
     """Attach to each row the one `lookup` row that has its keys. Null keys match nothing.
 
     A lookup that is small enough is broadcast, and the rows do not move. Otherwise both sides are
     shuffled, and the rows of each hot key (null included) are dealt over all partitions by the
-    hash of `spread_by`, each with a copy of that key's lookup row. The deal depends on values
-    only, so a retried task repeats it exactly. `how` is "left" or "inner".
+    hash of `spread_by` (their ids by default), each with a copy of that key's lookup row. The deal
+    depends on values only, so a retried task repeats it exactly. `how` is "left" or "inner".
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -41,6 +42,7 @@ def lookup_join(
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     is_hot = key_hash.isin(_hot_key_hashes(rows, key_hash, HOT_KEY_LOAD / partitions))
     copies = F.when(is_hot, round(partitions / HOT_KEY_LOAD)).otherwise(1)
+    spread_by = spread_by or identity_columns(rows) or rows.columns
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), copies).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)

@@ -31,9 +31,9 @@ def separate_splits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return only_split(rows, TRAIN), only_split(rows, TEST).drop("demand")
 
 
-def labelled(rows: DataFrame) -> DataFrame:
-    """The rows whose demand is known."""
-    return rows.where(is_present("demand"))
+def labelled(rows: DataFrame, label: str = "demand") -> DataFrame:
+    """The rows whose label is known."""
+    return rows.where(is_present(label))
 
 
 def identity_columns(rows: DataFrame) -> list[str]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellcast.functions import moments, times
 from cellcast.functions.numbers import double
 from cellcast.operators.joins import lookup_join
-from cellcast.operators.splits import identity_columns, labelled
+from cellcast.operators.splits import labelled
 from cellcast.storage import materialize
 
 CELL_HOUR = ("geohash", "hour")
@@ -27,9 +27,9 @@ def with_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour", times.hour("clock"))
 
 
-def summarize_demand(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+def summarize_demand(rows: DataFrame, keys: Sequence[str], label: str = "demand") -> DataFrame:
     """A demand summary (see `functions.moments`) per group of labelled rows, null keys included."""
-    return labelled(rows).groupBy(*keys).agg(*moments.summarize("demand"))
+    return labelled(rows, label).groupBy(*keys).agg(*moments.summarize(label))
 
 
 def overall_statistics(summaries: DataFrame) -> tuple[float | None, float | None]:
@@ -48,9 +48,9 @@ class GroupStatistics:
     global_std: float | None
 
     @classmethod
-    def fit(cls, train: DataFrame, keys: Sequence[str]) -> Self:
+    def fit(cls, train: DataFrame, keys: Sequence[str], label: str = "demand") -> Self:
         """Learn both in one pass. Rows with a null key form no group but count globally."""
-        summaries = materialize(summarize_demand(train, keys))
+        summaries = materialize(summarize_demand(train, keys, label))
         return cls(tuple(keys), summaries.dropna(subset=list(keys)), *overall_statistics(summaries))
 
     def attach(
@@ -69,7 +69,7 @@ class GroupStatistics:
         statistics.pop(None, None)
         own = (value.alias(name) for name, (value, _) in statistics.items())
         lookup = self.summaries.select(*self.keys, *own)
-        return lookup_join(rows, lookup, self.keys, identity_columns(rows)).withColumns(
+        return lookup_join(rows, lookup, self.keys).withColumns(
             {name: F.coalesce(name, fallback) for name, (_, fallback) in statistics.items()}
         )
 
@@ -104,7 +104,7 @@ def attach_nested(
         "geohash_count": F.coalesce("geohash_count", F.lit(0)),
         "geo_hour_demand_mean": F.coalesce(hour_mean, mean),
     }
-    joined = lookup_join(rows, statistics, keys, identity_columns(rows))
+    joined = lookup_join(rows, statistics, keys)
     return joined.withColumns(filled).drop("_hour_means")
 
 

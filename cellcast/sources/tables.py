@@ -22,7 +22,7 @@ SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,17 +1,13 @@
 """Builders for small tables, and comparisons that allow for floating-point noise."""
 
-import importlib
-import inspect
 import math
 import os
-import pkgutil
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-from cellcast import plans
 from cellcast.sources.tables import SCHEMAS, table_path
 
 
@@ -102,21 +98,6 @@ def read_csv_parts(folder):
     return {lines[0] for lines in parts}, [line for lines in parts for line in lines[1:]]
 
 
-def all_queries():
-    """The ready-made queries by name."""
-    modules = (
-        importlib.import_module(module.name)
-        for module in pkgutil.iter_modules(plans.__path__, "cellcast.plans.")
-        if not module.ispkg
-    )
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def physical_plan(frame):
     """The text of a DataFrame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()

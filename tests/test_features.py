@@ -12,7 +12,9 @@ from cellcast.features import layout, state
 from cellcast.features.encoder import FeatureEncoder
 from cellcast.features.history import HISTORY_FEATURES
 from cellcast.jobs.features import build_history_tables, run_feature_build
+from cellcast.jobs.ingest import run_ingest
 from cellcast.operators import history, out_of_fold
+from cellcast.operators.acceptance import expected_order
 from cellcast.operators.categories import CategoryEncoder, Vocabulary
 from cellcast.operators.folds import fold_of_id
 from cellcast.operators.splits import stack_splits
@@ -137,6 +139,19 @@ def test_feature_build_from_csv_passes_extra_columns_through(spark, tmp_path):
     assert (build.test.rows, build.test.null_latitudes) == (1, 0)
 
 
+def test_feature_build_takes_ingested_tables_and_keeps_the_stored_test_order(spark, tmp_path):
+    write_csv(tmp_path / "raw" / "train" / "a.csv", [{}, {}])
+    run_ingest(spark, f"{tmp_path}/raw", f"{tmp_path}/ingested")
+    unordered = frame(spark, [{"row_id": row_id} for row_id in (7, 3, 5)]).drop("demand")
+    unordered.coalesce(1).withColumnRenamed("row_id", "Index").write.parquet(f"{tmp_path}/test")
+
+    paths = f"{tmp_path}/ingested/table=train", f"{tmp_path}/test"
+    build = run_feature_build(spark, *paths, f"{tmp_path}/out")
+    train, test = build.folder.read(spark)
+    assert layout.select_features(train) == build.feature_names
+    assert values(expected_order(test).orderBy("pos"), "row_id") == [7, 3, 5]
+
+
 def test_feature_build_names_what_its_input_lacks(spark, tmp_path):
     present = write_csv(tmp_path / "train.csv", [{}])
     with pytest.raises(FileNotFoundError, match="No test observations"):

@@ -45,6 +45,11 @@ def test_command_line_runs_both_stages(spark, tmp_path):
     assert np.corrcoef(predicted, [row["demand"] for row in wanted])[0, 1] > 0.9
 
 
+def test_command_line_writes_a_query_result_that_outlives_the_run(spark, small_data, tmp_path):
+    cli.main(["query", "kfold_assign", "--data", small_data, "--out", str(tmp_path)])
+    assert set(values(spark.read.parquet(str(tmp_path)), "fold")) == {1, 2, 3, 4, 5}
+
+
 def test_training_asks_for_the_feature_build_first(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Run the feature build first"):
         run_training(spark, f"{tmp_path}/train", f"{tmp_path}/test", f"{tmp_path}/submission")

@@ -1,4 +1,7 @@
-"""Column expressions on the inputs where Spark's obvious function would be wrong."""
+"""Column expressions on the inputs where Spark's obvious function would be wrong.
+
+The corrupt values are made up for these tests.
+"""
 
 import math
 import random

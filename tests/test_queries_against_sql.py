@@ -9,15 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cellcast.catalog import all_queries
 from cellcast.plans import sql
-from tests.support import (
-    AS_IF_LARGE,
-    all_queries,
-    assert_matches_sql,
-    assert_same_rows,
-    physical_plan,
-    settings,
-)
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, physical_plan, settings
 
 QUERIES = all_queries()
 SETTINGS_BY_TABLES = {"small_data": {}, "empty_data": {}, "untidy_data": AS_IF_LARGE}
