@@ -110,6 +110,6 @@ def _add_training_options(job: argparse.ArgumentParser) -> None:
         "--tolerance",
         type=float,
         default=TOLERANCE,
-        help="relative gain per tree below which training stops; smaller is slower but closer",
+        help="relative gain per tree below which training stops; 0 grows all trees",
     )
     job.add_argument("--single-file", action="store_true", help="write one part file, by one task")
