@@ -78,7 +78,8 @@ def test_a_run_resumes_only_from_complete_features_of_the_same_input(spark, tmp_
     assert values(result.submission.lines.orderBy("pos"), "row_id") == [9, 2, 5]
     _, written = read_csv_parts(output / "submission")
     assert [line.split(",")[0] for line in written] == ["9", "2", "5"]
-    assert values(result.scores, "fold", "row_count") == [("1", 100), ("2", 100), ("all", 200)]
+    scores = spark.read.parquet(str(output / "scores"))
+    assert sorted(values(scores, "fold", "row_count")) == [("1", 100), ("2", 100), ("all", 200)]
     quarantine = spark.read.parquet(str(output / "quarantine"))
     assert sorted(values(quarantine, "file_name", "line_no", "status")) == [
         ("test/a.csv", 4, "repeated_id"),
