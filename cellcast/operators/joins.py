@@ -1,6 +1,8 @@
-"""A many-to-one join that stays balanced when one key holds much of the table."""
+"""A many-to-one join that stays balanced when a few keys hold much of the table."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +10,10 @@ from pyspark.sql import functions as F
 from cellcast.operators.sizing import fits_broadcast, shuffle_partitions
 from cellcast.operators.splits import identity_columns
 
-MAX_HOT_KEYS = 1000
-
-# The share of the rows that is counted to find the hot keys. It steers partitioning, not results.
-HOT_KEY_PROBE = 0.01
-
 # A key is hot if it fills more than this part of an average shuffle partition.
 HOT_KEY_LOAD = 0.25
 
-_SALT = "_salt"
+_KEY_HASH, _COPIES, _SALT = "_key_hash", "_copies", "_salt"
 
 
 def lookup_join(
@@ -25,33 +22,55 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str] = (),
     how: str = "left",
+    counts: str | None = None,
 ) -> DataFrame:
     """Attach to each row the one `lookup` row that has its keys. Null keys match nothing.
 
     A lookup that is small enough is broadcast, and the rows do not move. Otherwise both sides are
-    shuffled, and the rows of each hot key (null included) are dealt over all partitions by the
-    hash of `spread_by` (their ids by default), each with a copy of that key's lookup row. The deal
-    depends on values only, so a retried task repeats it exactly. `how` is "left" or "inner".
+    shuffled, and each hot key is cut into parts in proportion to its rows, each part with a copy of
+    the lookup row. Rows are dealt to the parts by the hash of `spread_by` (their ids by default),
+    so a retried task repeats the deal exactly. `how` is "left" or "inner".
+
+    `counts` names a column of `lookup` that tells how frequent each key is. That saves the pass
+    over `rows` that counts them; a hot key which it does not foretell is left to Spark's adaptive
+    skew handling.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    partitions = shuffle_partitions(rows)
     # Equal values of different types hash differently, so both sides use the types of the rows.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    is_hot = key_hash.isin(_hot_key_hashes(rows, key_hash, HOT_KEY_LOAD / partitions))
-    copies = F.when(is_hot, round(partitions / HOT_KEY_LOAD)).otherwise(1)
-    spread_by = spread_by or identity_columns(rows) or rows.columns
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), copies).cast("int"))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    if counts is None:
+        sizes = rows.groupBy(key_hash).count()
+    else:
+        sizes = lookup.select(key_hash, counts)
+    hot = hot_key_parts(sizes, shuffle_partitions(rows))
+
+    def with_copies(table: DataFrame) -> DataFrame:
+        return table.join(F.broadcast(hot), key_hash == F.col(_KEY_HASH), "left")
+
+    copies = F.coalesce(_COPIES, F.lit(1))
+    draw = F.xxhash64(*(spread_by or identity_columns(rows) or rows.columns))
+    part = F.when(_any_null(keys), draw).otherwise(F.pmod(draw, copies))
+    dealt = with_copies(rows).withColumn(_SALT, part)
+    copied = with_copies(lookup).withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    dealt, copied = (table.drop(_KEY_HASH, _COPIES) for table in (dealt, copied))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_key_hashes(rows: DataFrame, key_hash: Column, min_share: float) -> list[int]:
-    """The hashes of the most frequent keys that hold more than `min_share` of the rows."""
-    probe = rows.sample(HOT_KEY_PROBE, seed=0).select(key_hash.alias("key"))
-    counts = probe.rollup("key").agg(F.count("*").alias("n"))
-    # The rollup's grand total is the largest count, so it is always among the rows taken.
-    largest = counts.orderBy(F.desc("n")).limit(MAX_HOT_KEYS + 1).collect()
-    return [row.key for row in largest if row.key is not None and row.n > min_share * largest[0].n]
+def hot_key_parts(sizes: DataFrame, partitions: int) -> DataFrame:
+    """From a table of (key hash, rows): each hot key, and into how many parts it is cut.
+
+    Shares add up to 1, so there are fewer than `partitions / HOT_KEY_LOAD` hot keys, and cutting
+    them adds fewer parts than that. The result is therefore small enough to live in the plan.
+    """
+    sizes = sizes.toDF(_KEY_HASH, "n")
+    total = sizes.agg(F.sum("n")).scalar()
+    wanted = F.ceil(F.try_divide("n", total) * (partitions / HOT_KEY_LOAD))
+    parts = sizes.select(_KEY_HASH, F.least(wanted, F.col("n").cast("long")).alias(_COPIES))
+    return sizes.sparkSession.createDataFrame(parts.where(F.col(_COPIES) > 1).toArrow())
+
+
+def _any_null(keys: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, keys))

@@ -89,7 +89,7 @@ def _restart_in_groups(rows: DataFrame, group_by: Sequence[str], names: list[str
     # A struct key lets rows with a null grouping value find their group too.
     keyed = rows.withColumn("_group", F.struct(*group_by))
     first = F.struct(*(F.min(name).alias(name) for name in names))
-    starts = materialize(keyed.groupBy("_group").agg(first.alias("_start")))
-    joined = lookup_join(keyed, starts, ["_group"], spread_by=[_SLICE, _INDEX])
+    groups = keyed.groupBy("_group").agg(first.alias("_start"), F.count("*").alias("_rows"))
+    joined = lookup_join(keyed, materialize(groups), ["_group"], [_SLICE, _INDEX], counts="_rows")
     restarted = joined.withColumns({name: F.col(name) - F.col("_start")[name] for name in names})
-    return restarted.drop("_group", "_start")
+    return restarted.drop("_group", "_start", "_rows")

@@ -68,8 +68,9 @@ class GroupStatistics:
         }
         statistics.pop(None, None)
         own = (value.alias(name) for name, (value, _) in statistics.items())
-        lookup = self.summaries.select(*self.keys, *own)
-        return lookup_join(rows, lookup, self.keys).withColumns(
+        lookup = self.summaries.select(*self.keys, *own, F.col("n").alias("_rows"))
+        joined = lookup_join(rows, lookup, self.keys, counts="_rows").drop("_rows")
+        return joined.withColumns(
             {name: F.coalesce(name, fallback) for name, (_, fallback) in statistics.items()}
         )
 
@@ -104,7 +105,7 @@ def attach_nested(
         "geohash_count": F.coalesce("geohash_count", F.lit(0)),
         "geo_hour_demand_mean": F.coalesce(hour_mean, mean),
     }
-    joined = lookup_join(rows, statistics, keys)
+    joined = lookup_join(rows, statistics, keys, counts="geohash_count")
     return joined.withColumns(filled).drop("_hour_means")
 
 
