@@ -121,6 +121,11 @@ def _resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(hadoop_path)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host spelled out, so that it means the same on every machine."""
+    return _resolve(spark, path)[1].toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob pattern."""
     file_system, path = _resolve(spark, pattern)
