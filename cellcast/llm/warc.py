@@ -113,16 +113,20 @@ def stored_bytes(folder_uri: str, entries: Iterable[dict]) -> Iterator[bytes | N
                 yield file.read_at(entry["length"] + entry["is_last"], min(entry["offset"], size))
 
 
+def _with_safe_url(page: dict) -> dict:
+    url = page["url"] and _UNFIT_FOR_HEADERS.sub(lambda match: quote(match[0]), page["url"])
+    return page | {"url": url}
+
+
 def _record(page: dict, date: str) -> bytes:
     body = page["html"].encode()
     digest = hashlib.sha256(body).hexdigest()
-    url = page["url"] and _UNFIT_FOR_HEADERS.sub(lambda match: quote(match[0]), page["url"])
-    identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{url} {date} {page['page_id']} {digest}")
+    identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{page['url']} {date} {page['page_id']} {digest}")
     fields = {
         "WARC-Type": "resource",
         "WARC-Record-ID": f"<{identity.urn}>",
         "WARC-Date": date,
-        "WARC-Target-URI": url,
+        "WARC-Target-URI": page["url"],
         "WARC-Page-ID": page["page_id"],
         "WARC-Block-Digest": f"sha256:{digest}",
         "Content-Type": "text/html; charset=utf-8",
@@ -181,7 +185,7 @@ def _write_files(
                     yield _entry(name, number, offset, member, is_last, page)
                     number, offset = number + 1, offset + len(member)
 
-    return _batches(entries(_rows(batches)), _INDEX)
+    return _batches(entries(map(_with_safe_url, _rows(batches))), _INDEX)
 
 
 def _scan_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
