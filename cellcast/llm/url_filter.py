@@ -1,7 +1,7 @@
 """Judge URLs by explicit rules, and otherwise by a tree of path templates learned for each host.
 
 The tree grows one path level at a time. At each fork, segments that look like ids or are rare
-become the wildcard `*`, and so do branches whose labels cannot be told from their siblings'. The
+become the wildcard `*`, and branches whose labels cannot be told apart are merged into `~`. The
 branches that remain keep their names. A template is rejected if enough of its pages are bad.
 
 Only Spark SQL functions are used. Pages are counted per path shape before anything is shuffled,
@@ -29,6 +29,8 @@ _NOISE = r"[!#$%&*|]"
 _MAX_NOISE_SHARE = 0.05
 
 _COUNTS = ("pages", "labelled", "bad")
+_FORK = ("host", "template")
+_BRANCH = (*_FORK, "segment")
 
 
 class UrlRule(NamedTuple):
@@ -43,8 +45,8 @@ class UrlRule(NamedTuple):
 class TemplateTree:
     """How templates are learned and judged.
 
-    A segment with fewer than `min_pages` pages is variable. A branch with at least `min_labels`
-    labels is merged if its share of bad pages is within `max_z` standard errors of its siblings'.
+    A segment with fewer than `min_pages` pages is variable. Siblings with at least `min_labels`
+    labels are merged if their purity is within `max_z` standard errors of the fork's median.
     Levels below `max_depth` all read `**`. A template's purity is its share of bad pages among the
     labelled ones, after adding `smoothing` pages that are half bad; from `max_purity` on, it is
     rejected. So a template without labels is allowed.
@@ -81,43 +83,45 @@ class TemplateTree:
         tail = F.when(F.size("shape") > self.max_depth, "/**").when(F.size("shape") == 0, "/")
         shapes = shapes.withColumn("template", F.concat_ws("", "template", tail))
 
-        purity = (F.sum("bad") + self.smoothing / 2) / (F.sum("labelled") + self.smoothing)
+        purity = self._purity(F.sum("bad"), F.sum("labelled"))
         key = ["host", "template"]
         templates = shapes.groupBy(*key).agg(purity.alias("purity"), F.count("*").alias("shapes"))
         judged = lookup_join(shapes, materialize(templates), key, ["shape"], counts="shapes")
         return materialize(judged.select("host", "shape", "pages", "template", "purity"))
 
     def _descend(self, shapes: DataFrame, level: int) -> DataFrame:
-        """Extend every template by the shape's segment at `level`, or by a wildcard."""
-        fork, branch = ["host", "template"], ["host", "template", "segment"]
-        segment = F.col("segment")
+        """Extend every template by the shape's segment at `level`, or by what stands for it."""
         at_level = shapes.withColumn("segment", F.get("shape", level))
-        sums = [F.sum(name).alias(name) for name in _COUNTS]
-        reaching = at_level.dropna(subset="segment")
-        branches = materialize(reaching.groupBy(*branch).agg(*sums, F.count("*").alias("shapes")))
-        totals = [F.sum(name).alias(f"fork_{name}") for name in ("labelled", "bad")]
-        is_frequent = (segment != "*") & (F.col("pages") >= self.min_pages)
-        forks = branches.groupBy(*fork).agg(*totals, F.count_if(is_frequent).alias("frequent"))
-        forks = materialize(forks.where("frequent > 0"))
-        compared = lookup_join(
-            branches.where(is_frequent), forks, fork, ["segment"], counts="frequent"
-        )
-        named = materialize(compared.where(~self._is_like_siblings()).select(*branch, "shapes"))
-        step = F.when(F.isnotnull("shapes"), segment).when(segment.isNotNull(), "*")
+        sums = [*(F.sum(name).alias(name) for name in _COUNTS), F.count("*").alias("shapes")]
+        branches = at_level.where(F.col("segment") != "*").groupBy(*_BRANCH).agg(*sums)
+        named = self._merge_similar(materialize(branches.where(F.col("pages") >= self.min_pages)))
+        step = F.coalesce("step", F.when(F.isnotnull("segment"), "*"))
         return (
-            lookup_join(at_level, named, branch, ["shape"], counts="shapes")
+            lookup_join(at_level, named, _BRANCH, ["shape"], counts="shapes")
             .withColumn("template", F.concat_ws("/", "template", step))
             .select(*shapes.columns)
         )
 
-    def _is_like_siblings(self) -> Column:
-        """A two-proportion z-test, which needs enough labels on both sides to find them alike."""
-        own, own_bad = F.col("labelled").cast("double"), F.col("bad")
-        rest, rest_bad = F.col("fork_labelled") - own, F.col("fork_bad") - own_bad
-        pooled = (own_bad + rest_bad) / (own + rest)
-        variance = pooled * (1 - pooled) * (1 / own + 1 / rest)
-        is_close = (own_bad / own - rest_bad / rest) ** 2 <= self.max_z**2 * variance
-        return F.when(F.least(own, rest) >= max(self.min_labels, 1), is_close).otherwise(False)
+    def _merge_similar(self, branches: DataFrame) -> DataFrame:
+        """Give each branch its `step`: `~` if it and a sibling are typical of their fork."""
+        labelled, typical = F.col("labelled"), F.col("typical")
+        share = F.when(labelled >= self.min_labels, self._purity(F.col("bad"), labelled))
+        count = F.count("*").alias("branches")
+        median = F.percentile_approx(share, 0.5)
+        forks = branches.groupBy(*_FORK).agg(median.alias("typical"), count)
+        is_typical = labelled * (share - typical) ** 2 <= self.max_z**2 * typical * (1 - typical)
+        compared = (
+            lookup_join(branches, materialize(forks), _FORK, ["segment"], counts="branches")
+            .withColumn("is_typical", is_typical)
+            .drop("branches")
+        )
+        merges = compared.where("is_typical").groupBy(*_FORK).agg(count).where("branches > 1")
+        merged = lookup_join(compared, materialize(merges), _FORK, ["segment"], counts="branches")
+        step = F.coalesce(F.when(F.col("is_typical") & F.isnotnull("branches"), "~"), "segment")
+        return materialize(merged.select(*_BRANCH, "shapes", step.alias("step")))
+
+    def _purity(self, bad: Column, labelled: Column) -> Column:
+        return F.try_divide(bad + self.smoothing / 2, labelled + self.smoothing)
 
 
 TEMPLATE_TREE = TemplateTree()
