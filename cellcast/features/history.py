@@ -1,12 +1,16 @@
 """The optional features: lags, rolling means and out-of-fold category means."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from cellcast.concurrency import run_together
 from cellcast.functions.numbers import nan_to_null
 from cellcast.operators import history
 from cellcast.operators.folds import fold_of_id
 from cellcast.operators.out_of_fold import CategoryMeans
 from cellcast.operators.sizing import use_all_cores
+from cellcast.operators.splits import stack
 from cellcast.schema import CATEGORY_COLUMNS
 
 HISTORY_FEATURES = (
@@ -17,14 +21,11 @@ HISTORY_FEATURES = (
 
 
 def add_history(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both splits with `slot` and `HISTORY_FEATURES`, none of which uses the row's own label.
-
-    The test rows' windows run only over the training days that they can reach.
-    """
-    windows = history.all_history()
+    """Both splits with `slot` and `HISTORY_FEATURES`, none of which uses the row's own label."""
     folded = train.withColumns({"fold": fold_of_id(), "demand": nan_to_null("demand")})
-    categories = CategoryMeans.fit(folded)
-    train_rows = history.with_history(use_all_cores(folded), windows)
-    recent = history.within_reach(train, test)
-    test_rows = history.with_history(test.drop("demand"), windows, past=recent)
+    splits = use_all_cores(folded), test.drop("demand")
+    windows = partial(history.history_table, stack(splits), history.all_history())
+    fits = [partial(CategoryMeans.fit, folded), windows]
+    categories, table = run_together(train.sparkSession, fits)
+    train_rows, test_rows = (history.attach_history(rows, table) for rows in splits)
     return categories.attach(train_rows).drop("fold"), categories.attach(test_rows)

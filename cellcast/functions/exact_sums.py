@@ -32,6 +32,11 @@ def terms(value: ColumnLike, sign: Column | None = None) -> list[Column]:
     return [share.alias(name) for name, share in shares.items()]
 
 
+def average(value: ColumnLike) -> Column:
+    """Aggregate: a mean that is safe to compare, since equal values average to just that value."""
+    return F.avg(exact(value)).cast("double")
+
+
 def mean() -> Column:
     """The mean behind the sums; null if they are empty."""
     return F.try_divide(F.col("total").cast("double"), "n")

@@ -60,7 +60,7 @@ def recursive_forecast(train: DataFrame, steps: int = FORECAST_STEPS) -> DataFra
     a lag of the next. The recursion is unrolled into columns, so it needs no further pass.
     """
     lags = history.lags()
-    series = history.slot_series(labelled(train)).withColumns(lags).drop("readings")
+    series = history.slot_series(labelled(train)).withColumns(lags).drop("readings", "_rows")
     recent = ["slot_demand", *lags][:-1]
     runs = materialize(series.dropna(subset=recent))
     model = fit_linear(runs, list(lags), "slot_demand")

@@ -7,7 +7,8 @@ enclosing areas, so each zoom level costs a pass over summaries rather than over
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.functions import geohash, moments
+from cellcast.functions import exact_sums, geohash, moments
+from cellcast.functions.columns import ColumnLike
 from cellcast.functions.numbers import double
 from cellcast.operators.joins import lookup_join
 from cellcast.operators.splits import labelled
@@ -18,14 +19,15 @@ from cellcast.storage import materialize
 def area_rollup(train: DataFrame, shortest: int = 3) -> DataFrame:
     """One row per area at every zoom level from `shortest` characters down to the grid cell.
 
-    `peak_hour` is the hour with the highest mean demand, the earliest on a tie.
+    `peak_hour` is the hour with the highest mean demand, the earliest on a tie. Demand is summed
+    as decimals, so that rounding cannot break a tie.
     """
-    hourly = _spread_to_areas(_finest_hourly(train), shortest)
+    hourly = _spread_to_areas(_finest_hourly(train, exact_sums.exact("demand")), shortest)
     rank = F.when(F.isnotnull("hour"), F.struct(moments.mean(), -F.col("hour")))
     areas = hourly.groupBy("area").agg(
         F.sum("n").alias("row_count"),
-        (F.sum("total") / F.sum("n")).alias("mean_demand"),
-        F.max("highest").alias("max_demand"),
+        (F.sum("total").cast("double") / F.sum("n")).alias("mean_demand"),
+        F.max("highest").cast("double").alias("max_demand"),
         F.max_by("hour", rank).alias("peak_hour"),
     )
     located = areas.withColumns({"prefix_length": F.length("area"), **geohash.decode("area")})
@@ -70,13 +72,13 @@ def _with_place(rows: DataFrame) -> DataFrame:
     return with_hour(rows).withColumn("_finest", geohash.finest_area("geohash"))
 
 
-def _finest_hourly(train: DataFrame) -> DataFrame:
+def _finest_hourly(train: DataFrame, summed: ColumnLike = "demand") -> DataFrame:
     return (
         _with_place(labelled(train))
         .groupBy("_finest", "hour")
         .agg(
             F.count("*").alias("n"),
-            F.sum("demand").alias("total"),
+            F.sum(summed).alias("total"),
             F.max("demand").alias("highest"),
         )
     )

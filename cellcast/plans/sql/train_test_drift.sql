@@ -20,5 +20,6 @@ SELECT
         a / (SELECT nullif(count(*), 0) FROM traffic_train)
         - b / (SELECT nullif(count(*), 0) FROM traffic_test)
     )) / 2 AS distance
-FROM counts
+FROM unnest(['geohash', 'road_type', 'weather', 'lanes', 'hour', 'day_of_week']) names(feature)
+LEFT JOIN counts USING (feature)
 GROUP BY feature

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcast.functions import moments, text, times
+from cellcast.functions import exact_sums, moments, text, times
 from cellcast.functions.numbers import nan_to_null
 from cellcast.operators import history
 from cellcast.operators.joins import lookup_join
@@ -63,7 +63,7 @@ def busiest_cells(train: DataFrame, count: int = BUSIEST_CELLS) -> DataFrame:
         _timed(train)
         .dropna(subset=["geohash", "day_no"])
         .groupBy("day_no", times.time_bin("hour").alias("time_bin"), "geohash")
-        .agg(F.count("*").alias("row_count"), F.avg("demand").alias("mean_demand"))
+        .agg(F.count("*").alias("row_count"), exact_sums.average("demand").alias("mean_demand"))
     )
     ranking = Window.partitionBy("day_no", "time_bin").orderBy(
         F.desc("mean_demand"), F.desc("row_count"), "geohash"
@@ -149,7 +149,8 @@ def congestion_episodes(
     train: DataFrame, threshold: float = CONGESTED_DEMAND, min_slots: int = MIN_EPISODE_SLOTS
 ) -> DataFrame:
     """The unbroken runs of `min_slots` or more in which a cell's demand reaches `threshold`."""
-    congested = history.slot_series(labelled(train)).where(F.col("slot_demand") >= threshold)
+    series = history.slot_series(labelled(train), exact_sums.average)
+    congested = series.where(F.col("slot_demand") >= threshold)
     # Along a run, slot and row number rise together, so their difference names the run.
     run = F.col("slot") - F.row_number().over(history.cell_timeline())
     runs = congested.withColumn("run", run).groupBy("geohash", "run")

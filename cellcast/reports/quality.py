@@ -14,6 +14,7 @@ from cellcast.operators.splits import labelled, stack, stack_splits
 from cellcast.operators.target import with_hour
 from cellcast.schema import CATEGORY_COLUMNS, CSV_HEADERS, FLAG_COLUMNS, TEST, TRAIN
 from cellcast.sources import csv_files
+from cellcast.storage import literal_table
 
 TEXT_COLUMNS = ("geohash", *CATEGORY_COLUMNS, *FLAG_COLUMNS)
 
@@ -119,7 +120,7 @@ def drift(train: DataFrame, test: DataFrame) -> DataFrame:
     train_share = F.try_divide("train_rows", F.lit(train.count()))
     test_share = F.try_divide("test_rows", F.lit(test.count()))
     distance = F.sum(F.abs(train_share - test_share)) / 2
-    return (
+    measured = (
         _value_counts(stack_splits(train, test), features, "feature")
         .groupBy("feature")
         .agg(
@@ -129,6 +130,9 @@ def drift(train: DataFrame, test: DataFrame) -> DataFrame:
             F.when(distance > 1, 1.0).otherwise(distance).alias("distance"),
         )
     )
+    names = literal_table(train.sparkSession, [(name,) for name in features], "feature string")
+    counts = [name for name in measured.columns if name.endswith("_values")]
+    return names.join(F.broadcast(measured), "feature", "left").fillna(0, counts)
 
 
 def observation_issues(train: DataFrame, test: DataFrame) -> DataFrame:
