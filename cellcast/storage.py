@@ -35,7 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder, grouped by Spark application."""
     application = spark.sparkContext.applicationId
-    folder = f"{shared_folder(spark)}/cellcast-{application}/{purpose}-{uuid.uuid4().hex}"
+    return _own(f"{shared_folder(spark)}/cellcast-{application}/{purpose}-{uuid.uuid4().hex}")
+
+
+def _own(folder: str) -> str:
     if (made := _folders_made.get()) is not None:
         made.append(folder)
     return folder
@@ -43,7 +46,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the folders that `new_folder` made within it, and no others.
+    """On leaving the block, remove the folders and checkpoints made within it, and no others.
 
     DataFrames built in the block may read from them, so they must not be used afterwards.
     """
@@ -54,8 +57,13 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _folders_made.reset(token)
         for folder in made:
-            file_system, path = _resolve(spark, folder)
-            file_system.delete(path, True)
+            remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,7 +80,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, keeping partitions and row order as they are."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _own(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 @contextmanager

@@ -6,13 +6,13 @@ deliveries so far, however they were cut into batches. A batch rewrites only the
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.functions import exact_sums, times
 from cellcast.operators.history import LAG_SLOTS, in_series
 from cellcast.operators.splits import labelled
-from cellcast.sources.batch_tables import KeyedTable, RunningTotals
+from cellcast.sources.batch_tables import KeyedTable, RunningTotals, area_ranges, number_ranges
 from cellcast.sources.versioned import VersionedObservations
 from cellcast.streaming.job import StreamJob, distinct_deliveries
 
@@ -33,7 +33,7 @@ class CellStatisticsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         types = {"geohash": "string", **exact_sums.TYPES}
-        self.totals = RunningTotals(spark, f"{folder}/totals", types, ["geohash"])
+        self.totals = RunningTotals(spark, f"{folder}/totals", types, ["geohash"], area_ranges())
         self.rows = VersionedObservations(spark, f"{folder}/rows", ["geohash", "demand"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -64,10 +64,15 @@ class _UpdatedAggregate(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: dict[str, str], values: dict[str, str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: dict[str, str],
+        values: dict[str, str],
+        key_range: Column,
     ):
         super().__init__(folder)
-        self.table = KeyedTable(spark, f"{folder}/table", {**keys, **values}, list(keys))
+        self.table = KeyedTable(spark, f"{folder}/table", {**keys, **values}, list(keys), key_range)
 
     def is_stored(self, number: int) -> bool:
         return self.table.changes.has(number)
@@ -103,7 +108,7 @@ class HourlyDemandStream(_UpdatedAggregate):
         keys = {"geohash": "string", "day_no": "int", "hour": "int"}
         counts = dict.fromkeys(["on_time_rows", "late_rows"], "bigint")
         levels = dict.fromkeys(["mean_demand", "max_demand"], "double")
-        super().__init__(spark, folder, keys, {**counts, **levels})
+        super().__init__(spark, folder, keys, {**counts, **levels}, number_ranges("day_no", 1))
         self.day_zero = day_zero
         self.grace = grace
 
@@ -136,7 +141,8 @@ class SlotLagStream(_UpdatedAggregate):
     def __init__(self, spark: SparkSession, folder: str):
         means = dict.fromkeys(["slot_demand", *(f"lag_{lag}" for lag in LAG_SLOTS)], "double")
         keys = {"geohash": "string", "slot": "bigint"}
-        super().__init__(spark, folder, keys, {"readings": "bigint", **means})
+        days = number_ranges("slot", times.SLOTS_PER_DAY)
+        super().__init__(spark, folder, keys, {"readings": "bigint", **means}, days)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ahead = F.col("ahead")

@@ -10,7 +10,7 @@ from cellcast import storage
 from cellcast.concurrency import run_together
 from cellcast.jobs import feed
 from cellcast.plans import sql
-from cellcast.sources.batch_tables import KeyedTable
+from cellcast.sources.batch_tables import KeyedTable, number_ranges
 from cellcast.sources.tables import read_train
 from cellcast.sources.versioned import VersionedObservations
 from tests.builders import frame, untidy_tables
@@ -43,18 +43,43 @@ def test_a_half_written_batch_is_invisible_until_it_is_run_again(spark, tmp_path
     assert sorted(values(table.read(), "demand", "origin")) == [(0.2, "updated"), (0.3, "inserted")]
 
 
-def test_snapshots_bound_what_a_read_has_to_merge(spark, tmp_path):
-    types = {"key": "int", "value": "int"}
-    table = KeyedTable(spark, str(tmp_path), types, ["key"], snapshot_every=3)
-    expected = {}
-    for number in range(5):
-        changed = {number: number, 99: number}
-        rows = storage.literal_table(spark, list(changed.items()), "key int, value int")
-        table.upsert(number, rows)
+def parts_read(rows):
+    return {"/".join(path.split("/")[-4:-1]) for path in rows.inputFiles()}
+
+
+def test_ranges_are_compacted_on_their_own_and_old_snapshots_go(spark, tmp_path):
+    def table_of(records):
+        return storage.literal_table(spark, list(records.items()), "key int, value int")
+
+    def opened():
+        types, ranges = {"key": "int", "value": "int"}, number_ranges("key", 10)
+        return KeyedTable(spark, str(tmp_path), types, ["key"], ranges, snapshot_every=2)
+
+    expected = {0: -1, 15: -1, 25: -1}
+    opened().initialize(table_of(expected))
+    table = opened()
+    for number in range(7):
+        changed = {number: number, 9: number} | ({16: 0} if number == 1 else {})
+        table.upsert(number, table_of(changed))
         expected |= changed
         assert sorted(table.read().collect()) == sorted(expected.items())
-    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {"snapshots/batch=2", "changes/batch=3", "changes/batch=4"}
+    assert parts_read(table.read()) == {
+        *("snapshots/batch=5/key_range=0", "changes/batch=6/key_range=0"),
+        *("snapshots/batch=-1/key_range=1", "changes/batch=1/key_range=1"),
+        "snapshots/batch=-1/key_range=2",
+    }
+    kept = {path.parent.name for path in tmp_path.glob("snapshots/*/key_range=0")}
+    assert kept == {"batch=-1", "batch=3", "batch=5"}
+
+
+def test_a_one_row_batch_reads_only_its_key_range(spark, tmp_path):
+    table = VersionedObservations(spark, str(tmp_path), range_ids=10)
+    table.initialize(frame(spark, [{}] * 50))
+    # Made-up damage: the batch would fail if it opened a file of any other range.
+    for path in tmp_path.glob("snapshots/*/key_range=[0134]/part-*"):
+        path.write_text("not Parquet")
+    table.apply(frame(spark, [{"row_id": 23, "demand": 0.9}], "traffic_feed"))
+    assert values(table.table.read({2}).where("demand = 0.9"), "origin") == ["updated"]
 
 
 def test_updated_statistics_equal_a_refit_after_repeats_and_a_stop(spark, untidy_data, tmp_path):
@@ -88,6 +113,16 @@ def test_only_intermediates_made_in_the_block_are_discarded(spark):
     assert earlier.count() == 3
 
 
+def test_checkpoints_are_discarded_too(spark):
+    pattern = f"{storage.shared_folder(spark)}/{{,*/}}rdd-*"
+    with storage.discarding_intermediates(spark):
+        earlier = set(storage.matching_paths(spark, pattern))
+        stored = storage.checkpoint(spark.range(3))
+        [folder] = set(storage.matching_paths(spark, pattern)) - earlier
+        assert stored.count() == 3
+    assert not storage.exists(spark, folder)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=storage.SHARED_FOLDER_SETTING):
