@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellcast.operators import folds, quantiles, ranking
-from cellcast.operators.joins import lookup_join
+from cellcast.operators.joins import hot_key_parts, lookup_join
 from cellcast.operators.sizing import fits_broadcast, use_all_cores
 from cellcast.storage import literal_table, materialize
 from tests.support import assert_same_rows, settings, values
@@ -42,6 +42,22 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed):
     assert largest_partition_share(lookup_join(skewed, lookup, ["key"])) < 0.2
 
 
+def test_every_hot_key_is_split_in_proportion_to_its_rows(spark):
+    partitions = 2000
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id < 54000 THEN 1 + id DIV 45 ELSE id END AS key"
+    rows = spark.range(60_000, numPartitions=2).selectExpr("id AS row_id", key)
+    lookup = materialize(rows.groupBy("key").count())
+    parts = dict(hot_key_parts(lookup, partitions).collect())
+    assert set(parts) == set(range(1201))
+    assert (parts[0], parts[1]) == (2667, 4)
+    assert sum(parts.values()) - len(parts) < 4 * partitions
+
+    many = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": partitions}
+    with settings(spark, many):
+        joined = lookup_join(rows, lookup, ["key"], counts="count").collect()
+    assert sorted(joined) == sorted(rows.join(lookup, "key").collect())
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     table = materialize(spark.range(5000).select(F.xxhash64("id")))
     assert fits_broadcast(table)
