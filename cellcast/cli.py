@@ -3,7 +3,6 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +11,12 @@ from cellcast.jobs.end_to_end import run_end_to_end
 from cellcast.jobs.features import run_feature_build
 from cellcast.jobs.ingest import run_ingest
 from cellcast.jobs.training import TrainingOptions, run_training
-from cellcast.models.ensemble import DEFAULT_MEMBERS
-from cellcast.models.learners import TOLERANCE
+from cellcast.models.ensemble import DEFAULT_MEMBERS, with_fewer_trees
+from cellcast.operators.categories import MAX_NAMED_CATEGORIES
 from cellcast.operators.folds import FOLDS, SEED
 from cellcast.session import create_session
 from cellcast.sources.feature_tables import FILE_FORMATS
+from cellcast.sources.observations import STRICT, CsvPolicy, read_test_ids
 from cellcast.storage import discarding_intermediates, write_output
 
 
@@ -35,11 +35,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_feature_build(spark, args.train, args.test, args.out, args.format, args.history)
+    policy = CsvPolicy(args.quarantine, args.max_extra_columns)
+    choices = args.format, args.history, policy, args.max_named_categories
+    run_feature_build(spark, args.train, args.test, args.out, *choices)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_training(spark, args.train, args.test, args.out, _training_options(args))
+    test_ids = None if args.test_ids is None else read_test_ids(spark, args.test_ids)
+    run_training(spark, args.train, args.test, args.out, _training_options(args), test_ids)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,10 +58,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _training_options(args: argparse.Namespace) -> TrainingOptions:
-    members = [
-        replace(member, learner=replace(member.learner, tolerance=args.tolerance))
-        for member in DEFAULT_MEMBERS
-    ]
+    members = DEFAULT_MEMBERS if args.max_trees is None else with_fewer_trees(args.max_trees)
     return TrainingOptions(members, args.folds, args.seed, args.single_file)
 
 
@@ -75,10 +75,19 @@ def _parser() -> argparse.ArgumentParser:
     _add_paths(features, "observations, as CSV or Parquet", "output folder")
     features.add_argument("--format", choices=FILE_FORMATS, default=FILE_FORMATS[0])
     features.add_argument("--history", action="store_true", help="add lags and rolling means")
+    features.add_argument("--quarantine", help="put malformed CSV lines here instead of failing")
+    features.add_argument("--max-extra-columns", type=int, default=STRICT.max_extra_columns)
+    features.add_argument(
+        "--max-named-categories",
+        type=int,
+        default=MAX_NAMED_CATEGORIES,
+        help="most categories to get an indicator column each; more share a compact one",
+    )
     features.set_defaults(run=_features)
 
     train = jobs.add_parser("train", help="train on feature tables and write checked predictions")
     _add_paths(train, "feature table", "folder for the prediction file")
+    train.add_argument("--test-ids", help="raw test input, all of whose rows must be predicted")
     _add_training_options(train)
     train.set_defaults(run=_train)
 
@@ -106,10 +115,5 @@ def _add_paths(job: argparse.ArgumentParser, inputs: str, output: str) -> None:
 def _add_training_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--folds", type=int, default=FOLDS, help="number of cross-validation folds")
     job.add_argument("--seed", type=int, default=SEED, help="seed of the fold shuffle")
-    job.add_argument(
-        "--tolerance",
-        type=float,
-        default=TOLERANCE,
-        help="relative gain per tree below which training stops; 0 grows all trees",
-    )
+    job.add_argument("--max-trees", type=int, help="cut each model short, for a quick trial")
     job.add_argument("--single-file", action="store_true", help="write one part file, by one task")

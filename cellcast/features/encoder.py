@@ -12,7 +12,12 @@ from cellcast.concurrency import run_together
 from cellcast.features import layout
 from cellcast.functions.text import parse_number
 from cellcast.operators import enrich
-from cellcast.operators.categories import INDICATOR_ARRAYS, CategoryEncoder, InteractionEncoder
+from cellcast.operators.categories import (
+    INDICATOR_ARRAYS,
+    MAX_NAMED_CATEGORIES,
+    CategoryEncoder,
+    InteractionEncoder,
+)
 from cellcast.operators.quantiles import exact_median
 from cellcast.operators.sizing import use_all_cores
 from cellcast.operators.splits import stack
@@ -41,11 +46,14 @@ class ContextEncoder:
         categories_and_days, median = run_together(train.sparkSession, fits)
         return cls(*categories_and_days, median)
 
-    def transform(self, rows: DataFrame, packed: bool = False) -> DataFrame:
+    def transform(
+        self, rows: DataFrame, packed: bool = False, max_named: int = MAX_NAMED_CATEGORIES
+    ) -> DataFrame:
         """The feature table of `rows`, one row for each. Unknown columns pass through.
 
-        Each category has its own indicator column. With `packed`, the indicators come as two
-        arrays instead, which gives the same schema on any data.
+        Each category has its own indicator column, unless there are more than `max_named`; they
+        then share a compact one, which gives models the same vectors. With `packed`, the indicators
+        come as two arrays instead, which gives the same schema on any data.
         """
         rows = enrich.with_flags(enrich.with_location(rows))
         rows = enrich.with_time_cycles(enrich.with_time_of_day(rows), self.day_period)
@@ -53,8 +61,8 @@ class ContextEncoder:
         rows = self.interaction.with_code(self.categories.with_codes(rows))
         if packed:
             return layout.arrange(self.categories.with_indicator_arrays(rows), INDICATOR_ARRAYS)
-        indicators = list(chain(*self.categories.indicator_names().values()))
-        return layout.arrange(self.categories.with_indicator_columns(rows), indicators)
+        indicators = list(chain(*self.categories.indicator_names(max_named).values()))
+        return layout.arrange(self.categories.with_indicator_columns(rows, max_named), indicators)
 
 
 @dataclass(frozen=True)
@@ -70,12 +78,14 @@ class FeatureEncoder:
         fits = [partial(ContextEncoder.fit, train, *unlabelled), partial(CellStatistics.fit, train)]
         return cls(*run_together(train.sparkSession, fits))
 
-    def transform(self, rows: DataFrame, packed: bool = False) -> DataFrame:
+    def transform(
+        self, rows: DataFrame, packed: bool = False, max_named: int = MAX_NAMED_CATEGORIES
+    ) -> DataFrame:
         """The feature table of `rows`. Their own labels, if any, are passed on but never used.
 
         Demand is looked up first, so a shuffle, if one is needed, moves only the raw columns.
         """
-        return self.context.transform(self.demand.attach(use_all_cores(rows)), packed)
+        return self.context.transform(self.demand.attach(use_all_cores(rows)), packed, max_named)
 
 
 def _fit_categories_and_days(

@@ -2,12 +2,14 @@
 
 import re
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcast.functions.columns import as_column, quoted
 from cellcast.functions.text import parse_number
+from cellcast.operators.categories import compact_size, indicator_array
 from cellcast.operators.enrich import CYCLE_COLUMNS
 from cellcast.schema import CATEGORY_COLUMNS, SOURCE_COLUMNS
 
@@ -72,7 +74,8 @@ _INDICATOR = re.compile(rf"({'|'.join(CATEGORY_COLUMNS)})_\d+(_\w+)?")
 
 def stored_type(name: str) -> str:
     """The SQL type of a feature table's column. Extra input columns count as text."""
-    return _STORED_TYPES.get(name, "int" if _INDICATOR.fullmatch(name) else "string")
+    is_indicator = _INDICATOR.fullmatch(name) or compact_size(name)
+    return _STORED_TYPES.get(name, "int" if is_indicator else "string")
 
 
 def arrange(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
@@ -89,10 +92,21 @@ def select_features(train: DataFrame, *others: DataFrame) -> list[str]:
     return [name for name in train.columns if name in shared and name not in NON_FEATURES]
 
 
+def feature_width(name: str) -> int:
+    """How many numbers a column gives to a feature vector: 1, except for compact indicators."""
+    return compact_size(name) or 1
+
+
 def feature_array(rows: DataFrame, names: Sequence[str]) -> Column:
     """The named columns as one unscaled array of doubles. Missing values stay null."""
     types = dict(rows.dtypes)
-    return F.array(*(_as_number(name, types[name]) for name in names)).cast("array<double>")
+    parts = (
+        indicator_array(compact, compact_size(compact))
+        if compact
+        else F.array(*(_as_number(name, types[name]) for name in group))
+        for compact, group in groupby(names, lambda name: compact_size(name) and name)
+    )
+    return F.concat(*(part.cast("array<double>") for part in parts))
 
 
 def _as_number(name: str, sql_type: str) -> Column:

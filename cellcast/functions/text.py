@@ -59,11 +59,16 @@ def parse_number(text: ColumnLike) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
 
 
-def parse_as(text: ColumnLike, sql_type: str) -> Column:
-    """`text` as a string, double, int or bigint; null where it does not spell one."""
+def parse_as(text: ColumnLike, sql_type: str, zero_fractions: bool = False) -> Column:
+    """`text` as a string, double, int or bigint; null where it does not spell one.
+
+    With `zero_fractions`, `2.0` spells a whole number too, as tools write it in columns with gaps.
+    """
     text = as_column(text)
     if sql_type == "string":
         return text
     if sql_type == "double":
         return parse_number(text)
+    if zero_fractions:
+        text = F.regexp_replace(text, r"\.0++\z", "")
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(sql_type))

@@ -15,12 +15,29 @@ from cellcast.operators.ranking import with_position
 from cellcast.schema import CATEGORY_COLUMNS
 from cellcast.storage import literal_table, materialize
 
-# Vocabularies up to this size are sorted in memory, and can be spread into named columns.
+# Vocabularies up to this size are sorted in memory.
 SMALL_VOCABULARY = 10_000
 
+# With more categories than this, a column's indicators are by default kept in compact form: one
+# column such as `weather_one_of_25000`, which tells which of that many indicators is 1.
+MAX_NAMED_CATEGORIES = 1000
+
 INDICATOR_ARRAYS = tuple(f"{column}_onehot" for column in CATEGORY_COLUMNS)
 
 _NAME_HINT_LENGTH = 32
+_COMPACT = re.compile(rf"(?:{'|'.join(CATEGORY_COLUMNS)})_one_of_(\d+)")
+
+
+def compact_size(name: str) -> int | None:
+    """How many indicators a column in compact form stands for; None for any other column."""
+    return int(match[1]) if (match := _COMPACT.fullmatch(name)) else None
+
+
+def indicator_array(code: str, size: int) -> Column:
+    """`size` elements: 1 at `code`, otherwise 0. All are 0 for the code of an unseen text."""
+    zero = F.lit(0)
+    rest = F.array_repeat(zero, size - F.col(code))
+    return F.slice(F.concat(F.array_repeat(zero, code), F.array(F.lit(1)), rest), 1, size)
 
 
 @dataclass(frozen=True)
@@ -44,13 +61,7 @@ class Vocabulary:
         return cls(table, table.count())
 
     @cached_property
-    def items(self) -> list[str]:
-        """The texts in code order."""
-        if self.size > SMALL_VOCABULARY:
-            raise ValueError(
-                f"{self.size} categories are too many to get a column each; "
-                "use their codes or indicator arrays."
-            )
+    def _items(self) -> list[str]:
         return sorted(row.item for row in self.table.collect())
 
     def encode(self, rows: DataFrame, column: str, output: str) -> DataFrame:
@@ -59,19 +70,15 @@ class Vocabulary:
         joined = lookup_join(rows, codes, [column])
         return joined.withColumn(output, F.coalesce(output, F.lit(self.size)))
 
-    def indicator_array(self, code: str) -> Column:
-        """One element per item: 1 at `code`, otherwise 0. All are 0 for an unseen text."""
-        zero = F.lit(0)
-        rest = F.array_repeat(zero, self.size - F.col(code))
-        return F.slice(F.concat(F.array_repeat(zero, code), F.array(F.lit(1)), rest), 1, self.size)
-
-    def indicator_names(self, stem: str) -> list[str]:
-        """A column name per item, such as `weather_3_Fog`.
+    def indicator_names(self, stem: str, max_named: int) -> list[str]:
+        """A column name per item, such as `weather_3_Fog`, or the one name of the compact form.
 
         The code keeps apart items that differ only in case or punctuation, which Spark and many
         file formats would confuse. The letters after it are only a reading aid.
         """
-        hints = (re.sub(r"[^A-Za-z0-9]+", "_", item)[:_NAME_HINT_LENGTH] for item in self.items)
+        if self.size > max_named:
+            return [f"{stem}_one_of_{self.size}"]
+        hints = (re.sub(r"[^A-Za-z0-9]+", "_", item)[:_NAME_HINT_LENGTH] for item in self._items)
         return [f"{stem}_{code}_{hint}".rstrip("_") for code, hint in enumerate(hints)]
 
 
@@ -109,32 +116,35 @@ class CategoryEncoder:
         """Add each column's indicators as one array, `<column>_onehot`."""
         return coded.withColumns(
             {
-                f"{column}_onehot": vocabulary.indicator_array(f"{column}_le")
+                f"{column}_onehot": indicator_array(f"{column}_le", vocabulary.size)
                 for column, vocabulary in self.vocabularies.items()
             }
         )
 
-    def indicator_names(self) -> dict[str, list[str]]:
+    def indicator_names(self, max_named: int = MAX_NAMED_CATEGORIES) -> dict[str, list[str]]:
         """For each column, the names of its indicator columns in code order."""
         return {
-            column: vocabulary.indicator_names(column)
+            column: vocabulary.indicator_names(column, max_named)
             for column, vocabulary in self.vocabularies.items()
         }
 
-    def with_indicator_columns(self, coded: DataFrame) -> DataFrame:
-        """Add one named 0/1 column per category."""
+    def with_indicator_columns(
+        self, coded: DataFrame, max_named: int = MAX_NAMED_CATEGORIES
+    ) -> DataFrame:
+        """Add one named 0/1 column per category, or the compact form above `max_named`."""
         indicators = [
-            f"CAST({column}_le = {code} AS INT) AS {name}"
-            for column, names in self.indicator_names().items()
+            f"{column}_le AS {name}" if compact_size(name) else f"INT({column}_le = {code}) {name}"
+            for column, names in self.indicator_names(max_named).items()
             for code, name in enumerate(names)
         ]
         return coded.selectExpr("*", *indicators)
 
     def pack_indicator_columns(self, rows: DataFrame) -> DataFrame:
-        """Replace the named indicator columns by the two arrays."""
+        """Replace the indicator columns, named or compact, by the two arrays."""
         for column, names in self.indicator_names().items():
-            rows = rows.withColumn(f"{column}_onehot", F.array(*names).cast("array<int>"))
-            rows = rows.drop(*names)
+            size = self.vocabularies[column].size
+            packed = F.array(*names) if len(names) == size else indicator_array(*names, size)
+            rows = rows.withColumn(f"{column}_onehot", packed.cast("array<int>")).drop(*names)
         return rows
 
 

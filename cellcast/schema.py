@@ -35,6 +35,9 @@ CSV_HEADERS = {
     "Weather": "weather",
 }
 
+# Files may do without `lanes`, and test files also without `demand`.
+REQUIRED_HEADERS = tuple(header for header in CSV_HEADERS if header != "lanes")
+
 # Header of a prediction file.
 SUBMISSION_HEADER = ("Index", "demand")
 

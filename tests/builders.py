@@ -8,12 +8,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cellcast.functions.geohash import ALPHABET, GRID_BITS, GRID_PRECISION
+from cellcast.models.ensemble import Member
+from cellcast.models.forest import RandomizedForest
+from cellcast.models.learners import BoostedTrees
 from cellcast.schema import CSV_HEADERS
 from cellcast.sources.tables import SCHEMAS, table_path
 from cellcast.storage import literal_table
 
 DAY_ZERO = datetime(2025, 3, 2)
 
+# Learners that get a fair fit from few trees.
+QUICK_BOOSTING = BoostedTrees(learning_rate=0.3, max_trees=10)
+QUICK_MEMBERS = (
+    Member("a", 0.45, QUICK_BOOSTING),
+    Member("b", 0.45, BoostedTrees(learning_rate=0.3, max_trees=8, max_leaves=63)),
+    Member("c", 0.10, RandomizedForest(max_trees=5)),
+)
+
 ORDINARY = {
     "geohash": "tdr000",
     "day_no": 1,

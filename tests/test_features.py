@@ -13,6 +13,9 @@ from cellcast.features.encoder import FeatureEncoder
 from cellcast.features.history import HISTORY_FEATURES
 from cellcast.jobs.features import build_history_tables, run_feature_build
 from cellcast.jobs.ingest import run_ingest
+from cellcast.jobs.serving import Forecaster
+from cellcast.models.examples import vectorize
+from cellcast.models.learners import BoostedTrees
 from cellcast.operators import history, out_of_fold
 from cellcast.operators.acceptance import expected_order
 from cellcast.operators.categories import CategoryEncoder, Vocabulary
@@ -20,11 +23,12 @@ from cellcast.operators.folds import fold_of_id
 from cellcast.operators.splits import stack_splits
 from cellcast.operators.target import DEMAND_FEATURES
 from cellcast.plans import sql
-from cellcast.plans.features import feature_summary
+from cellcast.plans.features import assemble_features, feature_summary, features_through_csv
 from cellcast.schema import CSV_HEADERS
+from cellcast.sources.observations import read_observations
 from cellcast.sources.tables import read_splits, read_train, table_path
 from cellcast.storage import literal_table
-from tests.builders import frame, write_csv
+from tests.builders import frame, write_csv, write_data_folder
 from tests.support import assert_matches_sql, assert_same_rows, close, sql_table, values
 
 
@@ -161,9 +165,48 @@ def test_feature_build_names_what_its_input_lacks(spark, tmp_path):
     frame(spark, [{}]).drop("clock").write.parquet(narrow)
     with pytest.raises(ValueError, match="clock"):
         run_feature_build(spark, narrow, present, str(tmp_path / "out"))
+    placeless = write_csv(tmp_path / "test.csv", [{}], set(CSV_HEADERS) - {"geohash", "lanes"})
+    with pytest.raises(ValueError, match=r"lacks the columns \['geohash'\]"):
+        run_feature_build(spark, present, placeless, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
+def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path):
+    rows = [{"row_id": "7.0", "day_no": "-1.00", "lanes": "2.0"}, {"day_no": "10", "lanes": "2.5"}]
+    read = read_observations(spark, write_csv(tmp_path / "train.csv", rows), "train")
+    assert sorted(values(read, "row_id", "day_no", "lanes")) == [(1, 10, None), (7, -1, 2)]
+
+
+def test_compact_indicators_give_the_same_vectors_as_named_ones(spark, untidy_data):
+    train, test = read_splits(spark, untidy_data)
+    encoder = FeatureEncoder.fit(train.where("weather <> 'Rain'"))
+
+    def vectors(max_named):
+        rows = encoder.transform(test, max_named=max_named)
+        names = layout.select_features(rows)
+        listed = rows.withColumn("listed", layout.feature_array(rows, names))
+        found = vectorize(listed, names, ["listed"]).collect()
+        return {row.row_id: (row.listed, list(row.features.toArray())) for row in found}
+
+    assert vectors(max_named=0) == vectors(max_named=100)
+
+
+def test_more_than_ten_thousand_categories(spark, tmp_path):
+    remarks = [{"weather": f"remark {number:05}"} for number in range(10_012)]
+    rain = [{"weather": "remark 10005", "demand": 0.9}] * 30
+    data_dir = write_data_folder(tmp_path, traffic_train=remarks[-90:] + rain, traffic_test=remarks)
+    assembled = assemble_features(spark, data_dir).where("split = 'test' AND row_id = 10007")
+    [vector] = values(assembled, "features")
+    assert vector[26:-5] == [float(number == 10_007) for number in range(10_012)]
+    built = features_through_csv(spark, data_dir).where("split = 'test' AND row_id = 10007")
+    assert values(built, "weather_onehot") == [vector[26:-5]]
+
+    train, test = read_splits(spark, data_dir)
+    forecaster = Forecaster.fit(train, test, learner=BoostedTrees(max_trees=1, max_leaves=2))
+    predicted = values(forecaster.predict(train).where("demand < 0.9"), "prediction")
+    assert predicted.count(0.5) == 89
+
+
 def relabelled(rows, changed):
     return rows.withColumn("demand", F.when(changed, 0.123).otherwise(F.col("demand")))
 

@@ -6,9 +6,12 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from cellcast import cli
 from cellcast.jobs.end_to_end import run_end_to_end
+from cellcast.jobs.features import run_feature_build
+from cellcast.jobs.submissions import SubmissionRefused
 from cellcast.jobs.training import TrainingOptions, run_training
 from cellcast.models.ensemble import Member
 from cellcast.schema import CSV_HEADERS
+from cellcast.sources.observations import CsvPolicy, read_test_ids
 from tests.builders import learnable_rows, write_csv
 from tests.support import read_csv_parts, values
 
@@ -35,8 +38,8 @@ def test_command_line_runs_both_stages(spark, tmp_path):
     test = write_csv(tmp_path / "test.csv", wanted, TEST_HEADERS)
     cli.main(f"features --train {train} --test {test} --out {tmp_path} --format csv".split())
     tables = f"--train {tmp_path}/train_features --test {tmp_path}/test_features"
-    choices = "--folds 2 --tolerance 0.05 --single-file"
-    cli.main(f"train {tables} --out {tmp_path}/submission {choices}".split())
+    choices = "--folds 2 --max-trees 5 --single-file"
+    cli.main(f"train {tables} --out {tmp_path}/submission {choices} --test-ids {test}".split())
     headers, lines = read_csv_parts(tmp_path / "submission")
     ids, predicted = np.array([line.split(",") for line in lines], dtype=float).T
     assert headers == {"Index,demand"}
@@ -50,6 +53,23 @@ def test_command_line_writes_a_query_result_that_outlives_the_run(spark, small_d
     assert set(values(spark.read.parquet(str(tmp_path)), "fold")) == {1, 2, 3, 4, 5}
 
 
+def test_a_broken_test_line_ends_in_a_refusal(spark, tmp_path):
+    train = write_csv(tmp_path / "train.csv", learnable_rows(100))
+    test = write_csv(tmp_path / "test.csv", [{}, {"temperature": "21,5"}, {}], TEST_HEADERS)
+    with pytest.raises(ValueError, match="1 malformed lines, such as line 3"):
+        run_feature_build(spark, train, test, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+    policy = CsvPolicy(quarantine=f"{tmp_path}/quarantine")
+    tables = run_feature_build(spark, train, test, f"{tmp_path}/out", csv_policy=policy).folder
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine/test")
+    assert values(set_aside, "line_no", "status") == [(3, "extra_fields")]
+    paths = tables.train, tables.test, f"{tmp_path}/submission"
+    with pytest.raises(SubmissionRefused, match="row_count: expected 3, found 2.*id_alignment"):
+        run_training(spark, *paths, options(DecisionTreeRegressor()), read_test_ids(spark, test))
+    assert not (tmp_path / "submission").exists()
+
+
 def test_training_asks_for_the_feature_build_first(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Run the feature build first"):
         run_training(spark, f"{tmp_path}/train", f"{tmp_path}/test", f"{tmp_path}/submission")
