@@ -31,7 +31,7 @@ def brute_force(rows, percent):
         if ours and None not in (a, b) and 100 * len(ours & theirs) >= percent * len(ours | theirs)
     ]
     roots = components([doc_id for doc_id, _ in rows], links)
-    return Counter((doc_id, len(own), roots[doc_id], roots[doc_id] == doc_id) for doc_id, own in sets)
+    return Counter((key, len(own), roots[key], roots[key] == key) for key, own in sets)
 
 
 def drifting_copies(count, seed):

@@ -91,7 +91,7 @@ def test_odd_and_hostile_texts(spark, redactor):
     assert redactor.redact(docs).collect() == docs.collect()
     assert values(docs, redactor.spans()) == [[]] * len(rows)
 
-    hostile = documents(spark, [f"{text} or a@b.example at 192.0.2.1" for text in runs + texts[-1:]])
+    hostile = documents(spark, [f"{run} or a@b.example at 192.0.2.1" for run in runs + texts[-1:]])
     assert all(t.endswith(" or [EMAIL] at [IP]") for t in values(redactor.redact(hostile), "text"))
     assert redactor.redact(documents(spark, [])).collect() == []
 

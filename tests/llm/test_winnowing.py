@@ -44,8 +44,8 @@ def test_every_long_enough_shared_passage_is_located(spark):
 
 
 def test_resemblance_follows_the_shared_part(spark):
-    first, second, third = (prose(2000, seed) for seed in range(3))
-    pairs = [(first, first), (first + second, first + third), (first, second), (None, ""), ("", "a")]
+    one, two, three = (prose(2000, seed) for seed in range(3))
+    pairs = [(one, one), (one + two, one + three), (one, two), (None, ""), ("", "a")]
     compared = compare_texts(text_pairs(spark, pairs * 2), {"other": "other"})
     assert values(compared, "near_other") == pytest.approx([1, 1 / 3, 0, 1, 0] * 2, abs=0.03)
     assert compare_texts(text_pairs(spark, []), {"other": "other"}).collect() == []
