@@ -24,6 +24,7 @@ from cellcast.llm.arrays import (
 )
 from cellcast.llm.components import connected_components, smallest_reachable
 from cellcast.llm.quantization import QuantizedIndex, unit_vectors
+from cellcast.llm.tables import hash_sample
 from cellcast.operators.joins import lookup_join
 from cellcast.storage import materialize
 
@@ -90,6 +91,43 @@ def embedding_duplicate_classes(
     )
 
 
+def link_recall(
+    vectors: DataFrame,
+    classes: DataFrame,
+    threshold: float = THRESHOLD,
+    query_every: int = 50,
+    block_vectors: int = 4 * BLOCK_VECTORS,
+) -> float:
+    """The share of their true links that `classes` found for the ids divisible by `query_every`.
+
+    Those queries are compared exactly with all vectors, block against block. Without any true link
+    the recall is 1.
+    """
+    is_query = F.col("vec_id") % query_every == 0
+    rows = vectors.select("vec_id", _usable_embedding()).dropna(subset="embedding")
+    members, queries = rows.agg(F.count("*"), F.count_if(is_query)).first()
+
+    def block_numbers(count: int, in_all: bool) -> Column:
+        blocks = max(1, math.ceil(count / block_vectors))
+        own = F.pmod(F.xxhash64("vec_id"), blocks)
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))) if in_all else own
+
+    def dealt(side: DataFrame, asks: bool) -> DataFrame:
+        row, column = block_numbers(members, asks), block_numbers(queries, not asks)
+        return side.select("embedding", F.lit(asks), row, column).toDF("vector", "asks", "i", "j")
+
+    def count_close(tile: pa.Table) -> pa.Table:
+        units = unit_vectors(lists_to_matrix(tile["vector"].combine_chunks()))
+        asks = tile["asks"].to_numpy()
+        return pa.table({"close": [int((units[asks] @ units[~asks].T >= threshold).sum())]})
+
+    sides = dealt(rows, False).union(dealt(rows.where(is_query), True))
+    counts = sides.groupBy(F.size("vector"), "i", "j").applyInArrow(count_close, "close long")
+    true_links = (counts.agg(F.sum("close")).first()[0] or 0) - queries
+    found = classes.where(is_query).agg(F.sum("n_links")).first()[0]
+    return found / true_links if true_links > 0 else 1.0
+
+
 def _count(name: str) -> Column:
     return F.count("*").alias(name)
 
@@ -107,10 +145,8 @@ def _fit_index(
     count = points.count()
     if not count:
         return None
-    # Thinning out first keeps tasks from each offering a full sample of their own.
-    draw = F.xxhash64("embedding", F.lit(seed))
-    thinned = points.where(F.pmod(draw, count) < 2 * max_sample).select("embedding")
-    drawn = thinned.orderBy(draw).limit(max_sample).toArrow()["embedding"].combine_chunks()
+    chosen = hash_sample(points, F.xxhash64("embedding", F.lit(seed)), max_sample)
+    drawn = chosen.select("embedding").toArrow()["embedding"].combine_chunks()
     lengths = pc.list_value_length(drawn)
     typical = drawn.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"]))
     sample = unit_vectors(lists_to_matrix(typical))

@@ -15,7 +15,7 @@ from cellcast.llm.pii.candidates import GENERATORS, propose
 from cellcast.llm.pii.classifier import SpanClassifier
 from cellcast.llm.pii.examples import Annotated, made_up_examples
 from cellcast.llm.pii.formats import FORMATS, Span, strict_spans
-from cellcast.llm.tables import whole_text
+from cellcast.llm.tables import hash_sample, whole_text
 
 MAX_EXAMPLES = 2000
 
@@ -59,7 +59,7 @@ class Redactor:
         Each span is a struct of `kind`, `start` and `end`. Rows with null `spans` are ignored.
         """
         rows = annotated.dropna(subset="spans").select(whole_text().alias("text"), "spans")
-        drawn = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
+        drawn = hash_sample(rows, F.xxhash64("text", "spans"), max_examples).collect()
         examples = (
             Annotated(text, [Span(span.kind, span.start, span.end) for span in spans])
             for text, spans in drawn

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellcast.llm.arrays import lists_to_matrix, matrix_to_lists
 from cellcast.llm.boosting import FlatForest, HistogramBoosting, sigmoid
-from cellcast.llm.tables import whole_text
+from cellcast.llm.tables import hash_sample, whole_text
 from cellcast.llm.text_statistics import text_statistics
 
 MIN_SCORE = 0.7
@@ -45,22 +45,20 @@ class QualityClassifier:
         document are ignored, and of several labels the lowest counts. With no label left, every
         text scores the learner's prior.
         """
-        draw = [F.xxhash64("doc_id"), "doc_id"]
-        chosen = (
+        usable = (
             labels.where(F.col("quality").isin(0, 1))
             .groupBy("doc_id")
             .agg(F.min("quality").alias("quality"))
             .join(docs.select("doc_id"), "doc_id", "left_semi")
-            .orderBy(*draw)
-            .limit(max_examples)
         )
+        chosen = hash_sample(usable, F.xxhash64("doc_id"), max_examples)
         measure = F.arrow_udf(_statistics, "array<double>")
         examples = (
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", measure(whole_text()).alias("statistics"))
             # Rows may share an id, so the bound is applied once more.
-            .orderBy(*draw, "statistics")
+            .orderBy("doc_id", "statistics")
             .limit(max_examples)
             .toArrow()
         )

@@ -7,6 +7,8 @@ from cellcast.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_SPARE_ROWS = 100
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `embeddings` and `pages`."""
@@ -21,3 +23,12 @@ def whole_text(column: str = "text") -> Column:
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and the `whole_text`, so that no other column is moved or can clash."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+
+
+def hash_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """At most `limit` rows, chosen and ordered by the hash `draw`, so that reruns agree.
+
+    Thinning the table out first keeps every task from offering a full sample of its own.
+    """
+    thinned = rows.where(F.pmod(draw, max(rows.count(), 1)) < 2 * limit + _SPARE_ROWS)
+    return thinned.orderBy(draw).limit(limit)

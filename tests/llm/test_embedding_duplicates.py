@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cellcast.llm.embedding_duplicates import embedding_duplicate_classes
+from cellcast.llm.embedding_duplicates import embedding_duplicate_classes, link_recall
 from cellcast.llm.quantization import QuantizedIndex, unit_vectors
 from cellcast.storage import literal_table
 from tests.llm.builders import components, with_clashes
@@ -54,6 +54,17 @@ def test_a_crowded_list_is_tiled_without_losing_or_doubling_links(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_measured_recall_shows_what_too_few_probes_cost(spark):
+    random = np.random.default_rng(3)
+    base = unit_vectors(random.normal(size=(400, 32)))
+    vectors = np.vstack([base, turned(base, 0.951, random)])
+    table = vector_table(spark, list(enumerate(vectors.tolist())))
+    classes = embedding_duplicate_classes(table, probe_recall=0.1, max_sample=60)
+    linked = classes.where("vec_id % 2 = 0 AND n_links = 1").count()
+    recall = link_recall(table, classes, query_every=2, block_vectors=150)
+    assert 0.3 < recall == linked / 400 < 0.95
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     extreme = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
