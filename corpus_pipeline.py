@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 `documents` and no others. Every stage accepts an empty table, and then returns one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from cellcast.llm.near_duplicates import keep_one_of_each, near_duplicate_classe
 from cellcast.llm.pii.redaction import Redactor
 from cellcast.llm.queries import standard_classifier, standard_mix, standard_packing
 from cellcast.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
-from cellcast.storage import materialize
+from cellcast.session import create_session
+from cellcast.storage import discarding_intermediates, materialize, write_output
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the data folder that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--out", required=True, help="folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    spark = create_session()
+    with discarding_intermediates(spark):
+        write_output(run(spark, args.data), args.out)
+
+
+if __name__ == "__main__":
+    main()
