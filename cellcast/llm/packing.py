@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cellcast.llm.arrays import binary_rows, flat_bytes, ranges
 from cellcast.llm.tables import id_and_text
 from cellcast.llm.tokens import ID_TYPE, DocumentEncoder, Vocabulary
+from cellcast.operators.sizing import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 
@@ -26,6 +27,9 @@ ATTENTION_WEIGHT = 1 / (6 * 1024)
 
 SHARD_BYTES = 2 << 20
 
+# A task meets fewer new words per byte the more it reads, so small input splits are combined.
+_TOKENIZED_BYTES_PER_TASK = 256 << 20
+
 _CHUNKS = "doc_id long, start long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -53,13 +57,18 @@ def pack_documents(
     """
     texts = id_and_text(docs)
     size = texts.agg(F.sum(F.octet_length("text") + ID_TYPE.itemsize)).first()[0] or 1
-    chunks = texts.mapInArrow(partial(_chunks, vocabulary, capacity), _CHUNKS)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(size / (cores * _TOKENIZED_BYTES_PER_TASK))
+    chunks = texts.coalesce(tasks).mapInArrow(partial(_chunks, vocabulary, capacity), _CHUNKS)
     shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), math.ceil(size / shard_bytes))
+    # Shards are dealt to the partitions in turn, which is more even than hashing them.
+    sharded = chunks.withColumn("shard", shard.cast("int"))
+    dealt = sharded.repartitionById(shuffle_partitions(docs), "shard")
 
     def pack_shard(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _pack_shard(key[0].as_py(), table, capacity, attention_weight)
 
-    return chunks.groupBy(shard.alias("shard")).applyInArrow(pack_shard, _PIECES)
+    return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(

@@ -9,6 +9,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 from typing import Self
 
@@ -27,8 +28,9 @@ _MAX_REMEMBERED_BYTES = 12 << 20
 _FRAGMENTS_PER_CALL = 256
 
 # The first bytes, in UTF-8, of all characters that are or may be white space.
-_BLANK_STARTS = bytes([*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
-_WORD_ENDS = b"\n!,.:;?"
+_BLANK_STARTS = (*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3)
+_ENDS_WORD = np.isin(range(256), list(b"\n!,.:;?"))
+_IS_LETTER = np.isin(range(256), list(string.ascii_letters.encode()))
 
 # A tokenizer that gives other ids for this text when it is cut up is always given whole texts.
 _PROBE = "It's one, two.\n\nNew  York:\t 12 345 a.b,c!? é ́x  y ΟΔΟΣ. 東京 of the "
@@ -62,7 +64,7 @@ class DocumentEncoder:
         self._offsets = np.zeros(1, np.int64)
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._is_solid = ~_byte_set(_BLANK_STARTS + b"".join(text.encode()[:1] for text in added))
+        self._is_solid = ~np.isin(range(256), [*_BLANK_STARTS, *(t.encode()[0] for t in added)])
         self._may_cut = True
         probe = _PROBE + "  ".join([*added, _PROBE])
         self._may_cut = self._encode(pa.array([probe]))[0][:-1].tolist() == self._plain_ids(probe)
@@ -96,8 +98,8 @@ class DocumentEncoder:
         if self._may_cut:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
             is_cut[spaces[self._is_solid[data[spaces + 1]]]] = True
-            lasts = np.flatnonzero(_byte_set(_WORD_ENDS)[data[1:]])
-            is_cut[lasts[_byte_set(string.ascii_letters.encode())[data[lasts]]] + 1] = True
+            lasts = np.flatnonzero(_ENDS_WORD[data[1:]])
+            is_cut[lasts[_IS_LETTER[data[lasts]]] + 1] = True
         return np.flatnonzero(is_cut)
 
     def _look_up(self, fragments: pa.Array) -> np.ndarray:
@@ -111,23 +113,26 @@ class DocumentEncoder:
         return coded.indices.to_numpy()[known:]
 
     def _encode_fragments(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Flat ids and lengths. Fragments that open a word may follow one another in one call."""
+        """Flat ids and lengths. Fragments share a call if their joints are places to cut at."""
         data, offsets = flat_bytes(fragments)
         longer = np.flatnonzero((np.diff(offsets) > 1) & self._may_cut)
-        first = offsets[longer]
-        words = longer[(data[first] == ord(" ")) & self._is_solid[data[first + 1]]]
-        others = np.delete(np.arange(len(fragments)), words)
+        first, last = offsets[longer], offsets[longer + 1] - 1
+        chains = (
+            longer[(data[first] == ord(" ")) & self._is_solid[data[first + 1]]],
+            longer[_ENDS_WORD[data[first]] & _IS_LETTER[data[last]]],
+        )
+        others = np.delete(np.arange(len(fragments)), np.concatenate(chains))
         texts = fragments.cast(pa.string()).to_numpy(zero_copy_only=False)
 
         ids = [self._plain_ids(text) for text in texts[others]]
         sources = [np.repeat(others, np.fromiter(map(len, ids), np.int64))]
-        for start in range(0, len(words), _FRAGMENTS_PER_CALL):
-            group = words[start : start + _FRAGMENTS_PER_CALL]
+        calls = (np.array_split(own, len(own) // _FRAGMENTS_PER_CALL + 1) for own in chains)
+        for group in chain.from_iterable(calls):
             parts = texts[group].tolist()
             encoding = self._tokenizer.encode("".join(parts), add_special_tokens=False)
             ends = np.cumsum(list(map(len, parts)))
             ids.append(encoding.ids)
-            places = [begin for begin, _ in encoding.offsets]
+            places = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
             sources.append(group[np.searchsorted(ends, places, "right")])
         sources = np.concatenate(sources)
         flat = np.fromiter(chain.from_iterable(ids), ID_TYPE, len(sources))
@@ -140,9 +145,3 @@ class DocumentEncoder:
         self._known = self._known[:count]
         self._offsets = self._offsets[: count + 1]
         self._ids = self._ids[: self._offsets[-1]]
-
-
-def _byte_set(members: bytes) -> np.ndarray:
-    table = np.zeros(256, bool)
-    table[list(members)] = True
-    return table
