@@ -18,7 +18,7 @@ _LINKS_PER_STEP = 2_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """From a table of two id columns: each linked `node` with the smallest id that it can reach.
 
-    That `root` has no row of its own. Each round first reduces the links within every partition to
+    That `root` has no row of its own. Each pass first reduces the links within every partition to
     stars, and then moves every link on to the smallest neighbours of its ends, which halves paths.
     The links never grow in number, and no task sees more than its own partition of them.
     """

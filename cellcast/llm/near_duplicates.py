@@ -8,11 +8,13 @@
    screen the candidates, the full sets confirm them, and only a spanning forest is returned.
 4. If a leader has several blocks, pairs of blocks are compared as well, except among followers
    that already belong to its largest class. So a huge group of near copies takes linear work, and
-   still no candidate is left out.
+   still no candidate is left out. Where many followers are not linked, as when they merely share a
+   passage, counting their shingles first rules out those that provably cannot be.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ from cellcast.llm.arrays import (
 from cellcast.llm.components import LINKS, connected_components
 from cellcast.llm.minhash import BBitMinHash, shingle_sets
 from cellcast.llm.tables import id_and_text
+from cellcast.llm.words import owners
 from cellcast.operators.joins import lookup_join
 from cellcast.storage import materialize
 
@@ -44,9 +47,20 @@ MINHASH = BBitMinHash()
 _BYTES_PER_SLOT = 16 << 10
 _SLICE_BYTES = 2 << 20
 
+# Up to this many blocks, comparing them costs less than first looking for texts to rule out.
+_FEW_BLOCKS = 16
+
 _SKETCHES = (
     "doc_id long, n_shingles long, slots long, set_key binary, bands array<long>, signature binary"
 )
+_SHINGLES = "shingle long, digest string, size long"
+
+
+class _Search(NamedTuple):
+    threshold: float
+    shingle_words: int
+    minhash: BBitMinHash
+    block_documents: int
 
 
 def near_duplicate_classes(
@@ -74,11 +88,8 @@ def near_duplicate_classes(
         .agg(F.min(F.struct("doc_id", "slots", "signature", "bands")).alias("first"), _count())
         .select("set_key", "first.*", "n")
     )
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        return _confirm(minhash, shingle_words, threshold, tile)
-
-    roots = _link_followers(_followers(sets, texts), confirm, block_documents)
+    search = _Search(threshold, shingle_words, minhash, block_documents)
+    roots = _link_followers(_followers(sets, texts), search)
     classes = sets.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("root", "doc_id").alias("root"), "n"
     )
@@ -122,35 +133,21 @@ def _followers(sets: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(described.join(texts, "doc_id").distinct())
 
 
-def _link_followers(
-    followers: DataFrame, confirm: Callable[[pa.Table], pa.Table], block_documents: int
-) -> DataFrame:
+def _link_followers(followers: DataFrame, search: _Search) -> DataFrame:
     """The connected components of all confirmed candidates."""
-
-    def blocks_for(slots: Column) -> Column:
-        return F.ceil(slots / block_documents)
-
-    def block_among(count: str) -> Column:
-        return F.pmod(F.xxhash64("leader", "doc_id"), F.col(count))
-
-    def links_in(rows: DataFrame) -> DataFrame:
-        tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-        tiles = rows.select("leader", *tile, "block", "root", "mask", "signature", "text")
-        return tiles.groupBy("leader", "low", "high").applyInArrow(confirm, LINKS)
-
-    sizes = followers.groupBy("leader").agg(blocks_for(F.sum("slots")).alias("blocks"), _count())
-    crowds = materialize(sizes.where("blocks > 1"))
+    blocks = _blocks_for(F.sum("slots"), search).alias("blocks")
+    crowds = materialize(followers.groupBy("leader").agg(blocks, _count()).where("blocks > 1"))
     # The leader joins each of its blocks, which ties them together.
     own_blocks = F.when(
         F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    ).otherwise(F.array(block_among("blocks")))
+    ).otherwise(F.array(_block_among("blocks")))
     within = (
         lookup_join(followers, crowds, ["leader"], ["doc_id"], counts="n")
         .fillna({"blocks": 1})
         .withColumn("block", F.explode(own_blocks))
         .withColumns({"other": F.col("block"), "root": F.col("doc_id")})
     )
-    roots = connected_components(links_in(within))
+    roots = connected_components(_links_in_tiles(within, search))
     if crowds.isEmpty():
         return roots
 
@@ -159,24 +156,81 @@ def _link_followers(
         .join(roots, F.col("doc_id") == F.col("node"), "left")
         .select(*followers.columns, F.coalesce("root", "doc_id").alias("root"))
     )
-    classes = crowded.groupBy("leader", "root").agg(F.sum("slots").alias("slots"), _count())
-    layouts = classes.groupBy("leader").agg(
-        F.max(F.struct("slots", "root"))["root"].alias("core"),
-        blocks_for(F.max("slots")).alias("core_blocks"),
-        blocks_for(F.sum("slots") - F.max("slots")).alias("stray_blocks"),
-        F.sum("n").alias("n"),
-    )
-    unsettled = materialize(layouts.where("stray_blocks > 0"))
+    further = materialize(_links_across_blocks(crowded, search))
+    return roots if further.isEmpty() else connected_components(roots.union(further))
+
+
+def _links_across_blocks(crowded: DataFrame, search: _Search) -> DataFrame:
+    """Compare each leader's *strays* with one another and with the *core*, its largest class."""
+    layouts = _layouts(crowded, search)
+    if not layouts.where(F.col("stray_blocks") > _FEW_BLOCKS).isEmpty():
+        crowded = materialize(_without_loners(crowded, search))
+        layouts = _layouts(crowded, search)
     in_core, strays = F.col("root") == F.col("core"), F.col("stray_blocks")
-    block = F.when(in_core, strays + block_among("core_blocks"))
+    block = F.when(in_core, strays + _block_among("core_blocks"))
     partners = F.when(in_core, strays).otherwise(strays + F.col("core_blocks"))
     across = (
-        lookup_join(crowded, unsettled, ["leader"], ["doc_id"], "inner", counts="n")
-        .withColumn("block", block.otherwise(block_among("stray_blocks")))
+        lookup_join(crowded, layouts, ["leader"], ["doc_id"], "inner", counts="n")
+        .withColumn("block", block.otherwise(_block_among("stray_blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
-    further = materialize(links_in(across))
-    return roots if further.isEmpty() else connected_components(roots.union(further))
+    return _links_in_tiles(across, search)
+
+
+def _layouts(crowded: DataFrame, search: _Search) -> DataFrame:
+    classes = crowded.groupBy("leader", "root").agg(F.sum("slots").alias("slots"), _count())
+    layouts = classes.groupBy("leader").agg(
+        F.max(F.struct("slots", "root"))["root"].alias("core"),
+        _blocks_for(F.max("slots"), search).alias("core_blocks"),
+        _blocks_for(F.sum("slots") - F.max("slots"), search).alias("stray_blocks"),
+        F.sum("n").alias("n"),
+    )
+    return materialize(layouts.where("stray_blocks > 0"))
+
+
+def _without_loners(rows: DataFrame, search: _Search) -> DataFrame:
+    """Leave out the texts that have too many shingles all to themselves to be like any other."""
+    texts = rows.select(F.md5("text").alias("digest"), "text").distinct()
+    shingles = texts.mapInArrow(partial(_list_shingles, search.shingle_words), _SHINGLES)
+    uses = shingles.groupBy("shingle").agg(F.min(F.struct("digest", "size")).alias("by"), _count())
+    private = uses.where("n = 1").groupBy("by.digest", "by.size").agg(_count())
+    loners = private.where((F.col("size") - F.col("n")) / F.col("size") < search.threshold)
+    return rows.join(loners, F.md5("text") == F.col("digest"), "left_anti")
+
+
+def _blocks_for(slots: Column, search: _Search) -> Column:
+    return F.ceil(slots / search.block_documents)
+
+
+def _block_among(count: str) -> Column:
+    return F.pmod(F.xxhash64("leader", "doc_id"), F.col(count))
+
+
+def _links_in_tiles(rows: DataFrame, search: _Search) -> DataFrame:
+    """Confirmed links, from rows that each name their `block` and an `other` to meet."""
+
+    def confirm(tile: pa.Table) -> pa.Table:
+        return _confirm(search, tile)
+
+    place = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    tiles = rows.select("leader", *place, "block", "root", "mask", "signature", "text")
+    return tiles.groupBy("leader", "low", "high").applyInArrow(confirm, LINKS)
+
+
+def _list_shingles(
+    shingle_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in byte_slices(batch["text"], _SLICE_BYTES):
+            shingles, offsets = shingle_sets(batch["text"][rows], shingle_words)
+            sizes = np.diff(offsets)
+            yield pa.record_batch(
+                {
+                    "shingle": shingles.view(np.int64),
+                    "digest": batch["digest"][rows].take(owners(sizes)),
+                    "size": np.repeat(sizes, sizes),
+                }
+            )
 
 
 def _sketch(
@@ -202,10 +256,9 @@ def _sketch(
             )
 
 
-def _confirm(
-    minhash: BBitMinHash, shingle_words: int, threshold: float, tile: pa.Table
-) -> pa.Table:
+def _confirm(search: _Search, tile: pa.Table) -> pa.Table:
     """Links that join the classes (`root`) of one block, or of two, as far as they are alike."""
+    threshold, shingle_words, minhash, _ = search
     roots, masks, blocks = (tile[name].to_numpy() for name in ("root", "mask", "block"))
     is_candidate = ((masks[:, None] & masks) != 0) & (roots[:, None] < roots)
     if tile["low"][0] != tile["high"][0]:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cellcast.llm import near_duplicates
 from cellcast.llm.components import connected_components
 from cellcast.llm.minhash import BBitMinHash, shingle_sets
 from cellcast.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
@@ -54,6 +55,22 @@ def test_classes_equal_brute_force_however_buckets_are_cut(spark, block_document
     assert Counter(map(tuple, classes.collect())) == brute_force(list(enumerate(texts)), 85)
 
 
+def test_texts_that_only_share_a_passage_are_ruled_out_but_their_copies_found(spark, monkeypatch):
+    passage, sizes = words(150, 0), []
+    texts = [" ".join(passage + words(40, seed)) for seed in range(1, 300)]
+    texts += [f"{text} again" for text in texts[::30]]
+
+    def counted(rows, search, without_loners=near_duplicates._without_loners):
+        left = without_loners(rows, search)
+        sizes.append(left.select("doc_id").distinct().count())
+        return left
+
+    monkeypatch.setattr(near_duplicates, "_without_loners", counted)
+    classes = near_duplicate_classes(documents(spark, texts), block_documents=8)
+    assert Counter(map(tuple, classes.collect())) == brute_force(list(enumerate(texts)), 80)
+    assert sizes == [20]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_and_the_exact_threshold(spark):
     long, short, shorter = words(30_000, 1), words(24, 2), words(23, 3)
