@@ -8,10 +8,11 @@ import numpy as np
 SUBSPACE_WIDTH = 8
 CODEWORDS = 256
 
-_KMEANS_ROUNDS = 8
+_KMEANS_ITERATIONS = 8
 _POINTS_PER_CENTRE = 64
 _CELLS_PER_STEP = 1 << 20
 _PROBE_TRIALS = 4096
+_HELD_OUT_ONE_IN = 8
 
 # Covers the rounding of single-precision distance tables.
 _ROUNDING = 1e-4
@@ -39,21 +40,16 @@ class QuantizedIndex(NamedTuple):
         """Learn from unit vectors, with enough probes for `recall` on pairs at exactly `cosine`."""
         random = np.random.default_rng(seed)
         width = SUBSPACE_WIDTH * math.ceil(sample.shape[1] / SUBSPACE_WIDTH)
-        points = _resized(sample, width)
+        # Centres lie nearer to the vectors that they were fitted on, so others test the probes.
+        held_out = len(sample) // _HELD_OUT_ONE_IN
+        points = _resized(sample[held_out:], width)
         centres = _kmeans(points, lists, random)
         residuals = points - centres[_nearest(points, centres)]
         codebooks = np.array([_kmeans(part, CODEWORDS, random) for part in _subspaces(residuals)])
-
-        # Turn sample vectors by the limiting angle, and see how far down their own list then ranks.
-        trials = sample[random.integers(len(sample), size=_PROBE_TRIALS)]
-        sideways = random.normal(size=trials.shape)
-        sideways -= trials * (sideways * trials).sum(axis=1, keepdims=True)
-        sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-9)
-        turned = _resized(cosine * trials + math.sqrt(1 - cosine**2) * sideways, width)
-        scores = _relative_distances(turned, centres)
-        homes = _nearest(_resized(trials, width), centres)
-        ranks = (scores <= scores[np.arange(len(trials)), homes, None]).sum(axis=1)
-        return cls(centres, codebooks, int(np.quantile(ranks, recall, method="higher")))
+        trials = sample[random.integers(held_out or len(sample), size=_PROBE_TRIALS)]
+        steps = _steps(trials, len(centres))
+        needed = np.concatenate([_probes_needed(step, centres, cosine, random) for step in steps])
+        return cls(centres, codebooks, int(np.quantile(needed, recall, method="higher")))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per vector: the lists to probe, its own first; its code; and the code's error."""
@@ -84,6 +80,19 @@ class QuantizedIndex(NamedTuple):
         return squared <= reach[:, None]
 
 
+def _probes_needed(
+    vectors: np.ndarray, centres: np.ndarray, cosine: float, random: np.random.Generator
+) -> np.ndarray:
+    """Turn each vector at random until `cosine` is left, and see where its own list then ranks."""
+    sideways = random.normal(size=vectors.shape)
+    sideways -= vectors * (sideways * vectors).sum(axis=1, keepdims=True)
+    sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-9)
+    turned = cosine * vectors + math.sqrt(1 - cosine**2) * sideways
+    distances = _relative_distances(_resized(turned, centres.shape[1]), centres)
+    homes = _nearest(_resized(vectors, centres.shape[1]), centres)
+    return (distances <= distances[np.arange(len(vectors)), homes, None]).sum(axis=1)
+
+
 def _resized(vectors: np.ndarray, width: int) -> np.ndarray:
     missing = max(0, width - vectors.shape[1])
     return np.pad(vectors[:, :width].astype(np.float32), ((0, 0), (0, missing)))
@@ -112,7 +121,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     points = points[random.permutation(len(points))[: count * _POINTS_PER_CENTRE]]
     centres = points[:count].copy()
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_ITERATIONS):
         nearest = _nearest(points, centres)
         sizes = np.bincount(nearest, minlength=len(centres))
         sums = np.column_stack([np.bincount(nearest, axis, len(centres)) for axis in points.T])
