@@ -1,9 +1,13 @@
 """Classes of near-duplicate embeddings, found through a product-quantized index.
 
-Identical vectors collapse to one point. Every point is a member of its nearest inverted list, and
-a query to the few lists nearest to it. Each list is cut into tiles of a bounded number of members
-and queries, so a crowded list is shared among tasks. In a tile, table lookups shortlist pairs and
-the exact cosine decides. Only link counts and a spanning forest leave the tile, never the pairs.
+Identical vectors collapse to one point. Every point is a *resident* of its nearest inverted list,
+and a *visitor* to the few lists nearest to it, its own included.
+
+1. Visitors travel as codes of a few bytes. Table lookups compare them with the exact residents.
+2. Only the points that those lookups cannot rule out meet again as vectors, and the exact cosine
+   decides. Link counts and a spanning forest leave the task, never the pairs.
+
+In both steps a list is cut into tiles of bounded size, so a crowded one is shared among tasks.
 """
 
 import math
@@ -33,6 +37,13 @@ MAX_SAMPLE = 32_768
 PROBE_RECALL = 0.995
 BLOCK_VECTORS = 1024
 
+# A block of codes has this many times the rows of a block of vectors, and about as many bytes.
+_CODES_PER_VECTOR = 16
+_CODES_PER_STEP = 1024
+
+_TILE = ("length", "list", "tile")
+_ROLES = ("is_resident", "is_visitor")
+_SHORTLISTED = "point long, list int, is_resident boolean, is_visitor boolean"
 _TALLIES = "point long, links long, vec_id long, root long"
 
 
@@ -52,7 +63,7 @@ def embedding_duplicate_classes(
 
     The index is fitted on at most `max_sample` vectors, drawn by hash, and holds all of them. By
     default it has as many `lists` as the square root of their number. Probes are added until a
-    query finds `probe_recall` of the partners that lie just at the threshold. A pair is linked if
+    point finds `probe_recall` of the partners that lie just at the threshold. A pair is linked if
     either side finds the other, so it is missed less often than that.
 
     A vector that is null, empty, zero, has a null or non-finite component or lacks a `vec_id` is
@@ -65,13 +76,13 @@ def embedding_duplicate_classes(
     points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()))
     index = _fit_index(points, lists, threshold, probe_recall, max_sample, seed)
     coded_schema = f"{points.schema.toDDL()}, lists array<int>, code binary, error float"
-    coded = materialize(points.mapInArrow(partial(_encode, index), coded_schema))
-
-    def search(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _search_tile(index, threshold, key[1].as_py(), tile)
-
-    tiles = _tiles(coded, block_vectors).groupBy("length", "list", "tile")
-    tallies = materialize(tiles.applyInArrow(search, _TALLIES))
+    coded = materialize(
+        points.mapInArrow(partial(_encode, index), coded_schema).withColumns(
+            {"length": F.size("embedding"), "home": F.col("lists")[0]}
+        )
+    )
+    shortlisted = materialize(_shortlist(coded, index, threshold, block_vectors))
+    tallies = materialize(_rerank(shortlisted.join(coded, "point"), threshold, block_vectors))
     roots = connected_components(tallies.select("vec_id", "root"))
     links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     outcomes = (
@@ -164,62 +175,103 @@ def _encode(index: QuantizedIndex, batches: Iterator[pa.RecordBatch]) -> Iterato
             yield pa.record_batch([*alike.columns, *added], names=names)
 
 
-def _tiles(coded: DataFrame, block_vectors: int) -> DataFrame:
-    """A row for each point and tile in which it `is_query`, `is_member` or both.
+def _shortlist(
+    coded: DataFrame, index: QuantizedIndex, threshold: float, block_vectors: int
+) -> DataFrame:
+    """The lists in which each point may have a link, and in which role."""
 
-    A list's tiles form a grid, with a row per block of members and a column per block of queries.
-    """
-    visits = coded.select(
-        "*", F.size("embedding").alias("length"), F.posexplode("lists").alias("rank", "list")
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(index, threshold, tile)
+
+    resident_vector = F.when(F.col("is_resident"), F.col("embedding"))
+    visits = (
+        coded.withColumn("list", F.explode("lists"))
+        .withColumns({"is_resident": F.col("list") == F.col("home"), "is_visitor": F.lit(True)})
+        .withColumn("embedding", resident_vector)
+        .drop("lists", "vec_id", "copies")
     )
-    at_home = F.col("rank") == 0
+    tiles = _tiles(visits, block_vectors, _CODES_PER_VECTOR * block_vectors)
+    grouped = tiles.withColumn("embedding", resident_vector).groupBy(*_TILE)
+    passed = grouped.applyInArrow(screen, _SHORTLISTED)
+    return passed.groupBy("point", "list").agg(*(F.max(role).alias(role) for role in _ROLES))
+
+
+def _rerank(visits: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """Per tile, the links that the exact cosine confirms among the shortlisted points."""
+
+    def confirm(tile: pa.Table) -> pa.Table:
+        return _confirm_tile(threshold, tile)
+
+    tiles = _tiles(visits.drop("code", "error"), block_vectors, block_vectors)
+    probed = F.when(F.col("is_resident"), F.col("lists"))
+    return tiles.withColumn("lists", probed).groupBy(*_TILE).applyInArrow(confirm, _TALLIES)
+
+
+def _tiles(visits: DataFrame, block_residents: int, block_visitors: int) -> DataFrame:
+    """A row for each point and `tile` in which it `is_resident`, `is_visitor` or both.
+
+    A list's tiles form a grid, with a row per block of residents and a column per block of
+    visitors, so each resident meets each visitor exactly once.
+    """
+    is_resident, is_visitor = map(F.col, _ROLES)
     grids = visits.groupBy("length", "list").agg(
-        F.ceil(F.count_if(at_home) / block_vectors).alias("height"),
-        F.ceil(F.count("*") / block_vectors).alias("width"),
+        F.ceil(F.count_if(is_resident) / block_residents).alias("height"),
+        F.ceil(F.count_if(is_visitor) / block_visitors).alias("width"),
         _count("visits"),
     )
-    filled = materialize(grids.where("height > 0"))
+    filled = materialize(grids.where("height > 0 AND width > 0"))
     placed = lookup_join(visits, filled, ["length", "list"], ["point"], "inner", counts="visits")
 
     height, width, tile = F.col("height"), F.col("width"), F.col("tile")
     row, column = (F.pmod(F.xxhash64("point"), side) for side in (height, width))
-    as_query = F.sequence(column, (height - 1) * width + column, width)
-    as_member = F.sequence(row * width, (row + 1) * width - 1)
-    tiles = F.when(at_home, F.array_union(as_query, as_member)).otherwise(as_query)
-    is_member = at_home & (F.floor(tile / width) == row)
-    return placed.withColumn("tile", F.explode(tiles)).select(
-        *("length", "list", "tile", "point", "vec_id", "copies", "embedding"),
-        F.col("lists")[0].alias("home"),
-        (tile % width == column).alias("is_query"),
-        is_member.alias("is_member"),
-        *(F.when(is_member, F.col(name)).alias(name) for name in ("lists", "code", "error")),
-    )
-
-
-def _search_tile(index: QuantizedIndex, threshold: float, number: int, tile: pa.Table) -> pa.Table:
+    across = F.when(is_resident, F.sequence(row * width, (row + 1) * width - 1))
+    down = F.when(is_visitor, F.sequence(column, (height - 1) * width + column, width))
+    tiles = F.array_union(across.otherwise(F.array()), down.otherwise(F.array()))
+    roles = {
+        "is_resident": is_resident & (F.floor(tile / width) == row),
+        "is_visitor": is_visitor & (tile % width == column),
+    }
+    tiled = placed.withColumn("tile", F.explode(tiles)).withColumns(roles)
+    return tiled.drop("height", "width", "visits")
+
+
+def _rows_by_role(tile: pa.Table) -> list[np.ndarray]:
+    return [np.flatnonzero(tile[role].to_numpy()) for role in _ROLES]
+
+
+def _screen_tile(index: QuantizedIndex, threshold: float, tile: pa.Table) -> pa.Table:
+    """The residents and visitors that the codes cannot prove to be far from all of the others."""
+    residents, visitors = _rows_by_role(tile)
+    as_resident, as_visitor = np.zeros((2, len(tile)), bool)
+    if len(residents):
+        vectors = unit_vectors(lists_to_matrix(tile["embedding"].take(residents).combine_chunks()))
+        codes = binary_to_matrix(tile["code"].combine_chunks(), np.uint8)
+        homes, errors = tile["home"].to_numpy(), tile["error"].to_numpy()
+        for start in range(0, len(visitors), _CODES_PER_STEP):
+            step = visitors[start : start + _CODES_PER_STEP]
+            near = index.shortlist(homes[step], codes[step], errors[step], vectors, threshold)
+            near &= step[:, None] != residents
+            as_visitor[step] = near.any(axis=1)
+            as_resident[residents] |= near.any(axis=0)
+    columns = [tile["point"], tile["list"], as_resident, as_visitor]
+    return pa.table(columns, names=["point", "list", *_ROLES]).filter(as_resident | as_visitor)
+
+
+def _confirm_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """For each point with links in this tile: how many, and a point of its class as `root`."""
-    members, queries = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_member", "is_query"))
+    residents, visitors = _rows_by_role(tile)
     left = right = np.zeros(0, int)
     links = np.zeros(len(tile), np.int64)
-    if len(members) and len(queries):
+    if len(residents) and len(visitors):
         vectors = unit_vectors(lists_to_matrix(tile["embedding"].combine_chunks()))
-        probed, codes, errors = (
-            tile[name].take(members).combine_chunks() for name in ("lists", "code", "error")
-        )
-        codes = binary_to_matrix(codes, np.uint8)
-        linked = index.shortlist(number, codes, errors.to_numpy(), vectors[queries], threshold)
-        linked &= members[:, None] != queries
-        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-        cosines = vectors[members[rows]] @ vectors[queries[columns]].T
-        linked[np.ix_(rows, columns)] &= cosines >= threshold
-
-        member, query = np.nonzero(linked)
-        left, right = members[member], queries[query]
+        linked = vectors[residents] @ vectors[visitors].T >= threshold
+        resident, visitor = np.nonzero(linked & (residents[:, None] != visitors))
+        left, right = residents[resident], visitors[visitor]
         copies, homes = tile["copies"].to_numpy(), tile["home"].to_numpy()[right]
-        # A member that probes the query's own list counts the link there, as a query itself.
+        # A resident that probes the visitor's own list counts the link there, as a visitor itself.
         one_sided = np.ones(len(left), bool)
-        for lists in lists_to_matrix(probed).T:
-            one_sided &= lists[member] != homes
+        for lists in lists_to_matrix(tile["lists"].take(residents).combine_chunks()).T:
+            one_sided &= lists[resident] != homes
         np.add.at(links, right, copies[left])
         np.add.at(links, left[one_sided], copies[right[one_sided]])
     roots = tile["vec_id"].take(smallest_reachable(len(tile), left, right))

@@ -60,22 +60,33 @@ class QuantizedIndex(NamedTuple):
         residuals = points - self.centres[lists[:, 0]]
         parts = zip(_subspaces(residuals), self.codebooks, strict=True)
         codes = np.column_stack([_nearest(part, codebook) for part, codebook in parts])
-        decoded = self.codebooks[np.arange(len(self.codebooks)), codes].reshape(residuals.shape)
-        return lists, codes.astype(np.uint8), np.linalg.norm(residuals - decoded, axis=1)
+        errors = np.linalg.norm(points - self.decode(lists[:, 0], codes), axis=1)
+        return lists, codes.astype(np.uint8), errors
+
+    def decode(self, homes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The points that codes stand for: their own list's centre plus a word per subspace."""
+        words = self.codebooks[np.arange(len(self.codebooks)), codes]
+        return self.centres[homes] + words.reshape(len(codes), -1)
 
     def shortlist(
-        self, number: int, codes: np.ndarray, errors: np.ndarray, queries: np.ndarray, cosine: float
+        self,
+        homes: np.ndarray,
+        codes: np.ndarray,
+        errors: np.ndarray,
+        vectors: np.ndarray,
+        cosine: float,
     ) -> np.ndarray:
-        """Which members of list `number` (rows) may reach `cosine` with which queries (columns).
+        """Which coded vectors (rows) may reach `cosine` with which exact `vectors` (columns).
 
-        Distances from exact queries to coded members are sums of table entries. A member lies
+        Distances are sums of table entries, one for the centre and one per subspace. A vector lies
         within its error of its code, so allowing for that error loses no pair.
         """
-        residuals = _resized(queries, self.centres.shape[1]) - self.centres[number]
-        squared = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
-        for part, words, code in zip(_subspaces(residuals), self.codebooks, codes.T, strict=True):
-            table = (words**2).sum(axis=1, keepdims=True) - 2 * words @ part.T
-            squared += table[code]
+        points = _resized(vectors, self.centres.shape[1])
+        lists, list_of = np.unique(homes, return_inverse=True)
+        squared = ((points**2).sum(axis=1) - 2 * self.centres[lists] @ points.T)[list_of]
+        for part, words, code in zip(_subspaces(points), self.codebooks, codes.T, strict=True):
+            squared += (-2 * words @ part.T)[code]
+        squared += (self.decode(homes, codes) ** 2).sum(axis=1, keepdims=True)
         reach = (math.sqrt(2 - 2 * cosine) + errors) ** 2 + _ROUNDING
         return squared <= reach[:, None]
 

@@ -79,16 +79,23 @@ def test_odd_vectors(spark):
     assert Counter(map(tuple, classes.collect())) == Counter(expected)
 
 
+def test_vectors_that_the_codes_all_rule_out_stay_alone(spark):
+    found = classes_of(spark, np.eye(16))
+    assert found.n_links.tolist() == [0] * 16
+    assert found.kept.all()
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert embedding_duplicate_classes(vector_table(spark, [])).collect() == []
 
 
-def test_the_shortlist_keeps_all_near_pairs_and_few_others():
+@pytest.mark.parametrize("lists", [1, 12])
+def test_the_shortlist_keeps_all_near_pairs_and_few_others(lists):
     random = np.random.default_rng(2)
     vectors = unit_vectors(random.normal(size=(2000, 64)))
-    index = QuantizedIndex.fit(vectors[:1000], lists=1, cosine=0.95, recall=0.99, seed=0)
-    _, codes, errors = index.encode(vectors)
-    shortlist = index.shortlist(0, codes, errors, turned(vectors, 0.95, random), 0.95)
+    index = QuantizedIndex.fit(vectors[:1000], lists, cosine=0.95, recall=0.99, seed=0)
+    probed, codes, errors = index.encode(vectors)
+    shortlist = index.shortlist(probed[:, 0], codes, errors, turned(vectors, 0.95, random), 0.95)
     assert codes.nbytes == 8 * len(vectors)
     assert shortlist.diagonal().all()
     assert shortlist.mean() < 0.01
