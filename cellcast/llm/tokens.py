@@ -23,8 +23,8 @@ from cellcast.llm.arrays import binary_rows, byte_slices, flat_bytes, offsets_of
 # In tables, the ids of a row are one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
-_MAX_REMEMBERED_BYTES = 12 << 20
+_SLICE_BYTES = 2 << 20
+_MAX_REMEMBERED_BYTES = 8 << 20
 _FRAGMENTS_PER_CALL = 256
 
 # The first bytes, in UTF-8, of all characters that are or may be white space.
@@ -54,6 +54,7 @@ class DocumentEncoder:
     """Encodes the texts of one task, remembering a bounded number of fragments."""
 
     def __init__(self, vocabulary: Vocabulary):
+        _release_freed_memory()
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -80,6 +81,7 @@ class DocumentEncoder:
                 # The fragments that were met first are mostly the frequent ones.
                 self._forget_after(len(self._known) // 2)
             yield rows, *self._encode(texts[rows])
+            _release_freed_memory()
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
@@ -107,6 +109,7 @@ class DocumentEncoder:
         known = len(self._known)
         coded = pc.dictionary_encode(pa.concat_arrays([self._known, fragments]))
         self._known = coded.dictionary
+        _release_freed_memory()
         ids, lengths = self._encode_fragments(self._known[known:])
         self._ids = np.concatenate([self._ids, ids])
         self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)])
@@ -145,3 +148,9 @@ class DocumentEncoder:
         self._known = self._known[:count]
         self._offsets = self._offsets[: count + 1]
         self._ids = self._ids[: self._offsets[-1]]
+
+
+def _release_freed_memory() -> None:
+    """Arrow and NumPy have separate allocators, and neither can reuse what the other holds back."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
