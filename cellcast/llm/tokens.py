@@ -61,6 +61,7 @@ class DocumentEncoder:
         self._tokenizer.post_processor = processors.Sequence([])
         self._end_id = vocabulary.end_id
         self._known = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
         self._ids = np.zeros(0, ID_TYPE)
         self._offsets = np.zeros(1, np.int64)
 
@@ -69,7 +70,7 @@ class DocumentEncoder:
         self._may_cut = True
         probe = _PROBE + "  ".join([*added, _PROBE])
         self._may_cut = self._encode(pa.array([probe]))[0][:-1].tolist() == self._plain_ids(probe)
-        self._forget_after(0)
+        self._keep_most_used(0)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one run of texts after another: its rows, their flat ids, and the rows' offsets.
@@ -78,8 +79,7 @@ class DocumentEncoder:
         """
         for rows in byte_slices(texts, _SLICE_BYTES):
             if self._known.nbytes > _MAX_REMEMBERED_BYTES:
-                # The fragments that were met first are mostly the frequent ones.
-                self._forget_after(len(self._known) // 2)
+                self._keep_most_used(len(self._known) * 3 // 4)
             yield rows, *self._encode(texts[rows])
             _release_freed_memory()
 
@@ -106,14 +106,24 @@ class DocumentEncoder:
 
     def _look_up(self, fragments: pa.Array) -> np.ndarray:
         """Each fragment's number among the known ones, after the new ones have been encoded."""
-        known = len(self._known)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._known, fragments]))
-        self._known = coded.dictionary
-        _release_freed_memory()
-        ids, lengths = self._encode_fragments(self._known[known:])
+        coded = pc.dictionary_encode(fragments)
+        # Seeking the known fragments among these, not the reverse, keeps the hash table small.
+        places = pc.index_in(self._known, coded.dictionary)
+        met = pc.indices_nonzero(places.is_valid()).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = met
+        self._uses[met] += 1
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._known) + np.arange(len(new))
+        self._remember(coded.dictionary.take(new))
+        return numbers[coded.indices.to_numpy()]
+
+    def _remember(self, fragments: pa.Array) -> None:
+        ids, lengths = self._encode_fragments(fragments)
+        self._known = pa.concat_arrays([self._known, fragments])
+        self._uses = np.pad(self._uses, (0, len(fragments)))
         self._ids = np.concatenate([self._ids, ids])
         self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)])
-        return coded.indices.to_numpy()[known:]
 
     def _encode_fragments(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids and lengths. Fragments share a call if their joints are places to cut at."""
@@ -144,10 +154,12 @@ class DocumentEncoder:
     def _plain_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget_after(self, count: int) -> None:
-        self._known = self._known[:count]
-        self._offsets = self._offsets[: count + 1]
-        self._ids = self._ids[: self._offsets[-1]]
+    def _keep_most_used(self, count: int) -> None:
+        kept = np.argsort(-self._uses, kind="stable")[:count]
+        lengths = np.diff(self._offsets)[kept]
+        self._known, self._uses = self._known.take(kept), self._uses[kept]
+        self._ids = self._ids[ranges(self._offsets[kept], lengths)]
+        self._offsets = offsets_of(lengths)
 
 
 def _release_freed_memory() -> None:

@@ -45,6 +45,21 @@ def test_forgetting_fragments_changes_no_id(coders, monkeypatch):
     assert encoded(encoder, texts) == [plain_ids(tokenizer, text, 1) for text in texts]
 
 
+def test_a_word_that_becomes_frequent_late_is_encoded_only_once(monkeypatch):
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 1)
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 2000)
+    encoder, fresh = DocumentEncoder(Vocabulary.load("byte_bpe_50k.json", end_id=1)), []
+
+    def recorded(fragments, encode=encoder._encode_fragments):
+        fresh.extend(fragments.to_pylist())
+        return encode(fragments)
+
+    monkeypatch.setattr(encoder, "_encode_fragments", recorded)
+    encoded(encoder, [f"rare{number}" + " frequent" * (number > 150) for number in range(500)])
+    assert len(encoder._known) < 200
+    assert fresh.count(b" frequent") == 1
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "new york": 1, "new": 2}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
