@@ -3,6 +3,7 @@
 The tree grows one path level at a time. At each fork, segments that look like ids or are rare
 become the wildcard `*`, and branches whose labels cannot be told apart are merged into `~`. The
 branches that remain keep their names. A template is rejected if enough of its pages are bad.
+Levels at which nothing forks are passed in one move, so a path's length alone adds no passes.
 
 Only Spark SQL functions are used. Pages are counted per path shape before anything is shuffled,
 and the joins back split hot hosts and templates.
@@ -47,15 +48,16 @@ class TemplateTree:
 
     A segment with fewer than `min_pages` pages is variable. Siblings with at least `min_labels`
     labels are merged if their purity is within `max_z` standard errors of the fork's median.
-    Levels below `max_depth` all read `**`. A template's purity is its share of bad pages among the
-    labelled ones, after adding `smoothing` pages that are half bad; from `max_purity` on, it is
-    rejected. So a template without labels is allowed.
+    Paths count to their last segment, unless a `max_depth` is given: levels below it all read `**`.
+    A template's purity is its share of bad pages among the labelled ones, after adding `smoothing`
+    pages that are half bad; from `max_purity` on, it is rejected. So a template without labels is
+    allowed.
     """
 
     min_pages: int = 5
     min_labels: int = 10
     max_z: float = 2.0
-    max_depth: int = 8
+    max_depth: int | None = None
     smoothing: float = 2.0
     max_purity: float = 0.8
 
@@ -63,7 +65,7 @@ class TemplateTree:
         """A path's segments, with those that look like ids already made wildcards."""
         segments = F.array_remove(F.split(path, "/"), "")
         shaped = F.transform(
-            F.slice(segments, 1, self.max_depth),
+            F.slice(segments, 1, self._depth(segments)),
             lambda segment: F.when(segment.rlike(_IDENTIFIER), "*").otherwise(segment),
         )
         too_deep = F.size(segments) > self.max_depth
@@ -76,10 +78,12 @@ class TemplateTree:
             F.count("bad").alias("labelled"),
             F.count_if("bad").alias("bad"),
         )
-        shapes = materialize(counted.withColumn("template", F.lit("")))
-        depth = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
-        for level in range(min(depth, self.max_depth)):
-            shapes = materialize(self._descend(shapes, level))
+        shapes = materialize(counted.withColumns({"template": F.lit(""), "level": F.lit(0)}))
+        while levels := shapes.agg(F.max(self._levels_left())).first()[0]:
+            shapes = materialize(self._descend(shapes))
+            # Skipping takes a pass of its own, which a single remaining level cannot repay.
+            if levels > 2:
+                shapes = materialize(self._skip_to_fork(shapes))
         tail = F.when(F.size("shape") > self.max_depth, "/**").when(F.size("shape") == 0, "/")
         shapes = shapes.withColumn("template", F.concat_ws("", "template", tail))
 
@@ -89,9 +93,42 @@ class TemplateTree:
         judged = lookup_join(shapes, materialize(templates), key, ["shape"], counts="shapes")
         return materialize(judged.select("host", "shape", "pages", "template", "purity"))
 
-    def _descend(self, shapes: DataFrame, level: int) -> DataFrame:
-        """Extend every template by the shape's segment at `level`, or by what stands for it."""
-        at_level = shapes.withColumn("segment", F.get("shape", level))
+    def _depth(self, segments: Column) -> Column:
+        size = F.size(segments)
+        return size if self.max_depth is None else F.least(size, F.lit(self.max_depth))
+
+    def _levels_left(self) -> Column:
+        return F.greatest(self._depth(F.col("shape")) - F.col("level"), F.lit(0))
+
+    def _skip_to_fork(self, shapes: DataFrame) -> DataFrame:
+        """Extend every template by the steps that all its shapes share, as far as each reaches."""
+        # A digest stands for the template, which is too long to repeat for every segment.
+        keyed = shapes.withColumn("fork", F.sha2(F.concat(*_FORK), 256))
+        rest = F.slice("shape", F.col("level") + 1, self._levels_left())
+        step = F.when(F.col("pages") >= self.min_pages, F.col("segment")).otherwise("*")
+        only_step = F.when(F.min(step) == F.max(step), F.min(step))
+        steps = F.sort_array(F.collect_list(F.struct("ahead", "step")))["step"]
+        unforked = F.coalesce(F.min(F.when(F.isnull("step"), F.col("ahead"))), F.max("ahead") + 1)
+        shared = (
+            keyed.select("fork", "pages", F.posexplode(rest).alias("ahead", "segment"))
+            .groupBy("fork", "ahead", "segment")
+            .agg(F.sum("pages").alias("pages"), F.count("*").alias("shapes"))
+            .groupBy("fork", "ahead")
+            .agg(only_step.alias("step"), F.sum("shapes").alias("shapes"))
+            .groupBy("fork")
+            .agg(F.slice(steps, 1, unforked).alias("steps"), F.max("shapes").alias("shapes"))
+        )
+        taken = F.slice(F.coalesce("steps", F.array()), 1, self._levels_left())
+        return (
+            lookup_join(keyed, materialize(shared), ["fork"], ["shape"], counts="shapes")
+            .withColumn("template", F.concat_ws("/", "template", taken))
+            .withColumn("level", F.col("level") + F.size(taken))
+            .select(*shapes.columns)
+        )
+
+    def _descend(self, shapes: DataFrame) -> DataFrame:
+        """Extend every template by the shape's segment at its `level`, or by what stands for it."""
+        at_level = shapes.withColumn("segment", F.get("shape", F.col("level")))
         sums = [*(F.sum(name).alias(name) for name in _COUNTS), F.count("*").alias("shapes")]
         branches = at_level.where(F.col("segment") != "*").groupBy(*_BRANCH).agg(*sums)
         named = self._merge_similar(materialize(branches.where(F.col("pages") >= self.min_pages)))
@@ -99,6 +136,7 @@ class TemplateTree:
         return (
             lookup_join(at_level, named, _BRANCH, ["shape"], counts="shapes")
             .withColumn("template", F.concat_ws("/", "template", step))
+            .withColumn("level", F.col("level") + 1)
             .select(*shapes.columns)
         )
 

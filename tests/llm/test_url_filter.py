@@ -72,6 +72,21 @@ def test_templates_generalize_merge_and_judge_unlabelled_pages(spark):
     assert found["http://shop.example/ads/77"].purity == pytest.approx((29 + 1) / (30 + 2))
 
 
+@pytest.mark.parametrize("depth", [8, 5000])
+def test_branches_are_told_apart_at_any_depth(spark, depth):
+    stem = "/a" * depth
+    pages = [(f"{stem}/{name}/{n}", name == "ads") for name in ("ads", "news") for n in range(30)]
+    pages += [(f"{stem}/rare/and/longer/path", None), ("/a/a/a", None)]
+    rows = [(0, f"http://deep.example{path}", is_spam) for path, is_spam in pages]
+    judged = judge_urls(page_table(spark, rows), is_bad=F.col("is_spam"))
+    assert Counter(values(judged, "template", "verdict")) == {
+        (f"{stem}/ads/*", "block"): 30,
+        (f"{stem}/news/*", "allow"): 30,
+        (f"{stem}/*/*/*/*", "allow"): 1,
+        ("/a/a/a", "allow"): 1,
+    }
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     assert judge_urls(page_table(spark, []), URL_RULES).collect() == []
 
