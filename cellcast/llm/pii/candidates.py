@@ -15,8 +15,9 @@ _NAME = "[A-Z][a-z]{1,20}"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _STREET = "(?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St|Way)"
 
-# Kinds and patterns, whose one group is the span. They suit both Python and RE2, and all repeats
-# are bounded, so that no text makes a search slow.
+# Kinds and patterns, whose one group is the span. They suit both Python and RE2, and no text
+# makes a search slow: a secret takes its whole run of key characters, which is scanned only a few
+# times, and all other repeats are bounded.
 GENERATORS = (
     ("email", rf"\b([\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}\w{{1,30}}){{1,4}})"),
     ("ip", r"\b((?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4})\b"),
@@ -30,8 +31,8 @@ GENERATORS = (
     ("birth_date", rf"\b(\d\d? {_MONTH} \d{{4}}|{_MONTH} \d\d?, \d{{4}})\b"),
     ("address", rf"\b(\d{{1,5}}(?: {_NAME}){{1,3}} {_STREET})\b"),
     ("name", rf"\b(?:(?:Dr|Mr|Mrs|Ms|Prof)\.|[Nn]ame is|[Nn]ame:) ({_NAME}(?: {_NAME})?)\b"),
-    ("secret", r"""[:=] ?["']?([\w!#$%&*+/@^~-]{6,256})"""),
-    ("secret", r"\b([A-Z0-9]{16,64}|[0-9a-f]{32,128}|[a-z]{2,8}[_-][A-Za-z0-9_-]{20,128})\b"),
+    ("secret", r"""[:=] ?["']?([\w!#$%&*+/@^~-]{6,})"""),
+    ("secret", r"\b([A-Z0-9]{16,}|[0-9a-f]{32,}|[a-z]{2,8}[_-][A-Za-z0-9_-]{20,})\b"),
 )
 
 # Words that say what the value after them is.
@@ -85,7 +86,12 @@ def span_features(text: str, spans: list[Span]) -> np.ndarray:
 
 def iban_remainder(account: str) -> int:
     """The ISO 7064 remainder of an account number of letters and digits; 1 for a valid IBAN."""
-    return int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97
+    # Symbol by symbol, since Python refuses to parse a number of thousands of digits.
+    remainder = 0
+    for symbol in account[4:] + account[:4]:
+        number = int(symbol, 36)
+        remainder = (remainder * (10 if number < 10 else 100) + number) % 97
+    return remainder
 
 
 def _format_features(value: str) -> list[float]:

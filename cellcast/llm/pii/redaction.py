@@ -39,10 +39,10 @@ _FINDINGS = pa.list_(
 class Redactor:
     """Finds all spans in a strict format, and the further candidates that its classifier accepts.
 
-    Of accepted candidates that overlap, the likelier wins, then the longer, then the earlier. One
-    that adds nothing to the strict spans is left out. Null and empty texts have no spans, and long
-    ones are searched whole. Rows and their other columns stay as they are, repeated or not, and an
-    empty table stays empty.
+    An accepted secret wins over all candidates inside it. Of other accepted candidates that
+    overlap, the likelier wins, then the longer, then the earlier. One that adds nothing to the
+    strict spans is left out. Null and empty texts have no spans, and long ones are searched whole.
+    Rows and their other columns stay as they are, repeated or not, and an empty table stays empty.
     """
 
     classifier: SpanClassifier
@@ -121,7 +121,8 @@ def _search(classifier: SpanClassifier, texts: pa.Array) -> Iterator[tuple[int,
         new = [span for span in proposed if not covered[span.start : span.end].all()]
 
         found = [(*span, True, 1.0) for span in strict]
-        for probability, span in sorted(classifier.accept(text, new), key=_precedence):
+        accepted = _outside_secrets(classifier.accept(text, new))
+        for probability, span in sorted(accepted, key=_precedence):
             if not added[span.start : span.end].any():
                 added[span.start : span.end] = True
                 found.append((*span, False, probability))
@@ -129,6 +130,16 @@ def _search(classifier: SpanClassifier, texts: pa.Array) -> Iterator[tuple[int,
             yield row, text, sorted(found, key=lambda own: (own[1], KINDS.index(own[0]), own[2]))
 
 
+def _outside_secrets(accepted: list[tuple[float, Span]]) -> Iterator[tuple[float, Span]]:
+    """Drop the mere parts of a secret. If one of them won, the rest would stay readable."""
+    start = end = 0
+    for probability, span in sorted(accepted, key=lambda own: (own[1].start, -own[1].end)):
+        if span.end > end or (span.start, span.end) == (start, end):
+            yield probability, span
+            if span.kind == "secret":
+                start, end = span.start, span.end
+
+
 def _precedence(accepted: tuple[float, Span]) -> tuple:
     probability, span = accepted
     return -probability, span.start - span.end, span.start

@@ -74,6 +74,23 @@ def test_context_decides_what_is_redacted(spark, redactor):
     assert values(redacted, "text") == [*cases.values(), *harmless]
 
 
+@pytest.mark.parametrize("length", [600, 6000])
+def test_long_secrets_are_redacted_to_their_end(spark, redactor, length):
+    # These keys are made up for the test.
+    mixed, hexadecimal, upper = (unit * (length // 6) for unit in ("x7Kq9L", "3fa90c", "QZ7K2M"))
+    keys = [
+        ("token=", mixed),
+        ("token: ", upper),
+        ("token=", f"sk-{mixed[:32]}+{mixed}"),
+        ("Bearer ", hexadecimal),
+        ("key ", upper),
+        ("", f"ghp_{mixed}"),
+    ]
+    docs = documents(spark, [f"use {lead}{key} for it" for lead, key in keys])
+    expected = [f"use {lead}[SECRET] for it" for lead, _ in keys]
+    assert values(redactor.redact(docs), "text") == expected
+
+
 def test_precision_and_recall_on_unseen_examples(spark, redactor):
     examples = list(made_up_examples(500, seed=1))
     findings = values(documents(spark, [text for text, _ in examples]), redactor.spans())
