@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -90,6 +91,19 @@ def lose_executor_state(spark):
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+@contextmanager
+def jobs_run(spark):
+    """Gives a list that, after the block, holds the ids of the Spark jobs started within it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 def values(frame, *columns):
     """The values of one column or expression, or tuples of several, in the frame's order."""
     return [row[0] if len(row) == 1 else tuple(row) for row in frame.select(*columns).collect()]
