@@ -1 +1 @@
-"""Demand models: MLlib tree learners, their ensemble, linear fits and ways to validate them."""
+"""Demand models: tree learners, their ensemble, linear fits and ways to validate them."""
