@@ -1,6 +1,10 @@
 """The two stages as a user runs them: from files, to a file, and again after a stop."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
@@ -10,8 +14,10 @@ from cellcast.jobs.features import run_feature_build
 from cellcast.jobs.submissions import SubmissionRefused
 from cellcast.jobs.training import TrainingOptions, run_training
 from cellcast.models.ensemble import Member
+from cellcast.models.forest import RandomizedForest
 from cellcast.schema import CSV_HEADERS
 from cellcast.sources.observations import CsvPolicy, read_test_ids
+from cellcast.storage import new_folder
 from tests.builders import learnable_rows, write_csv
 from tests.support import read_csv_parts, values
 
@@ -113,3 +119,19 @@ def test_a_run_resumes_only_from_complete_features_of_the_same_input(spark, tmp_
 
     write_csv(tmp_path / "train" / "b.csv", learnable_rows(10))
     assert run_feature_stage() != rebuilt_files
+
+
+def test_training_scores_and_predicts_without_writing_the_forests(spark, tmp_path):
+    wanted = learnable_rows(50, seed=1)
+    train = write_csv(tmp_path / "train.csv", learnable_rows(400))
+    test = write_csv(tmp_path / "test.csv", wanted, TEST_HEADERS)
+    tables = run_feature_build(spark, train, test, f"{tmp_path}/out").folder
+    shared = Path(urlparse(new_folder(spark, "probe")).path).parent
+    before = set(shared.rglob("*.parquet"))
+    paths = tables.train, tables.test, f"{tmp_path}/submission"
+    result = run_training(spark, *paths, options(RandomizedForest(max_trees=5)))
+    written = set(shared.rglob("*.parquet")) - before
+    assert not [path for path in written if "child" in pq.read_schema(path).names]
+    assert dict(values(result.scores, "fold", "row_count")) == {"1": 200, "2": 200, "all": 400}
+    predicted = values(result.submission.lines.orderBy("pos"), "demand")
+    assert np.corrcoef(predicted, [row["demand"] for row in wanted])[0, 1] > 0.9
